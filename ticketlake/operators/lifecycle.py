@@ -97,7 +97,8 @@ def event_summary(updates: DataFrame, lexicon: DataFrame) -> DataFrame:
     )
 
 
-def _state_columns(summary_created: F.Column) -> list[F.Column]:
+def state_columns(summary_created: F.Column) -> list[F.Column]:
+    """State columns of an event summary, given the creation-time expression."""
     status = F.coalesce(F.col("last_status"), F.lit("New"))
     return [
         F.col("ticket_id"),
@@ -121,7 +122,7 @@ def current_state(feed: DataFrame, updates: DataFrame, lexicon: DataFrame) -> Da
     summary = event_summary(updates, lexicon)
     joined = tickets.join(summary, "ticket_id", "left")
     created = F.coalesce(F.col("first_new_at"), F.col("first_received_at"))
-    return joined.select(*_state_columns(created))
+    return joined.select(*state_columns(created))
 
 
 def state_from_events(updates: DataFrame, lexicon: DataFrame) -> DataFrame:
@@ -130,7 +131,7 @@ def state_from_events(updates: DataFrame, lexicon: DataFrame) -> DataFrame:
     ``created_at`` is the earliest New event, NULL without one.
     """
     summary = event_summary(updates, lexicon)
-    return summary.select(*_state_columns(F.col("first_new_at")))
+    return summary.select(*state_columns(F.col("first_new_at")))
 
 
 def reopen_counts(updates: DataFrame, lexicon: DataFrame) -> DataFrame:

@@ -123,24 +123,30 @@ def reconcile(feed: DataFrame, flagged: DataFrame, latest_ids: DataFrame) -> Dat
     distinct = flagged.dropDuplicates(["delivery_id"]).join(
         latest_ids.select("delivery_id").withColumn("_latest", F.lit(True)), "delivery_id", "left"
     )
-    counts = distinct.agg(
-        F.count("*").alias("_distinct"),
-        F.count_if(F.col("quarantined")).alias("quarantined"),
-        F.count_if(~F.col("quarantined") & F.col("_latest").isNull()).alias("superseded"),
-        F.count_if(~F.col("quarantined") & F.col("_latest").isNotNull()).alias("loaded"),
-    )
-    total = feed.agg(F.count("*").alias("source_rows"))
-    # Both sides are single-row global aggregates.
-    joined = total.join(counts, F.lit(True))
-    return joined.select(
+    per_delivery = distinct.select(
+        F.lit(1).alias("_distinct"),
+        F.col("quarantined").cast("int").alias("quarantined"),
+        (~F.col("quarantined") & F.col("_latest").isNull()).cast("int").alias("superseded"),
+        (~F.col("quarantined") & F.col("_latest").isNotNull()).cast("int").alias("loaded"),
+        F.lit(0).alias("source_rows"),
+    )
+    per_row = feed.select(
+        F.lit(0).alias("_distinct"), F.lit(0).alias("quarantined"), F.lit(0).alias("superseded"),
+        F.lit(0).alias("loaded"), F.lit(1).alias("source_rows"),
+    )
+    totals = per_delivery.unionByName(per_row).agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in ["source_rows", "_distinct", "quarantined", "superseded", "loaded"]]
+    )
+    replayed = F.col("source_rows") - F.col("_distinct")
+    return totals.select(
         F.lit("ticket_feed").alias("table_name"),
         "source_rows",
-        (F.col("source_rows") - F.col("_distinct")).alias("replayed"),
+        replayed.alias("replayed"),
         "quarantined",
         "superseded",
         "loaded",
-        (F.col("source_rows") == (F.col("source_rows") - F.col("_distinct")) + F.col("quarantined")
-         + F.col("superseded") + F.col("loaded")).alias("balanced"),
+        (F.col("source_rows") == replayed + F.col("quarantined") + F.col("superseded") + F.col("loaded"))
+        .alias("balanced"),
     )
 
 

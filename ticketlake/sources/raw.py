@@ -37,6 +37,13 @@ class RawTables:
         df = read_table(self.spark, self.root, name)
         return F.broadcast(df) if name in REFERENCE_TABLES else df
 
+    def with_table(self, name: str, df: DataFrame) -> "RawTables":
+        """A copy whose table ``name`` is replaced (e.g. an earlier snapshot)."""
+        copy = RawTables(self.spark, self.root)
+        copy.__dict__.update({k: v for k, v in self.__dict__.items() if k not in ("spark", "root")})
+        copy.__dict__[name] = df
+        return copy
+
     @cached_property
     def ticket_feed(self) -> DataFrame:
         return self.table("ticket_feed")
