@@ -15,6 +15,7 @@ from ticketlake.plans.common import model
 from ticketlake.session import shared_dir
 
 CATEGORY_MODEL = "category_classifier"
+CATEGORY_LOGISTIC = "category_logistic"
 
 
 def labelled_tickets(m) -> DataFrame:
@@ -44,6 +45,8 @@ def train_category_classifiers(spark: SparkSession, raw_dir: str) -> DataFrame:
     scores, fitted = models.compare_candidates(train, valid)
     best = max(range(len(scores)), key=lambda i: (scores[i][1], -i))
     models.save_versioned(fitted[scores[best][0]], model_root(spark), CATEGORY_MODEL)
+    # The review flow scores with probabilities, which only the logistic model has.
+    models.save_versioned(fitted["logistic_regression"], model_root(spark), CATEGORY_LOGISTIC)
     labelled.unpersist()
     rows = [(name, f1, i == best) for i, (name, f1) in enumerate(scores)]
     return spark.createDataFrame(rows, "model string, weighted_f1 double, selected boolean")
