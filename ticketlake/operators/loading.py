@@ -126,13 +126,27 @@ def publish_if_valid(
     return ok, violations, run_id
 
 
-def rewrite_partitions(path: str, new_rows: DataFrame, partition_col: str) -> None:
+def rewrite_partitions(path: str, new_rows: DataFrame, partition_col: str,
+                       touched: list | None = None, marker_col: str | None = None) -> None:
     """Replace only the partitions present in ``new_rows`` of a partitioned table.
 
     The new content is checkpointed first, which cuts its lineage to the
-    files being replaced.
+    files being replaced. A touched partition left without rows cannot be
+    written empty, so it receives one marker row whose ``marker_col`` is NULL;
+    readers drop those rows (``live_rows``).
     """
-    materialised = new_rows.checkpoint(eager=True)
+    out = new_rows
+    if touched and marker_col:
+        spark = new_rows.sparkSession
+        dtype = new_rows.schema[partition_col].dataType.simpleString()
+        wanted = spark.createDataFrame([(v,) for v in touched], f"{partition_col} {dtype}")
+        empty = wanted.join(new_rows.select(partition_col).distinct(), partition_col, "left_anti")
+        markers = empty.select(
+            *[F.col(partition_col) if c == partition_col else F.lit(None).cast(new_rows.schema[c].dataType).alias(c)
+              for c in new_rows.columns]
+        )
+        out = new_rows.unionByName(markers)
+    materialised = out.checkpoint(eager=True)
     (
         materialised.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -142,6 +156,11 @@ def rewrite_partitions(path: str, new_rows: DataFrame, partition_col: str) -> No
     )
 
 
+def live_rows(df: DataFrame, marker_col: str) -> DataFrame:
+    """Rows of a partition-rewritten table without the empty-partition markers."""
+    return df.filter(F.col(marker_col).isNotNull())
+
+
 def touched_values(df: DataFrame, col: str) -> list:
     """Distinct partition values touched by a batch (a short list)."""
     return [r[0] for r in df.select(col).distinct().collect()]
