@@ -25,9 +25,9 @@ def duckdb_rows(sql: str, raw_dir: str) -> tuple[list[str], list[tuple]]:
 
 def _norm(v):
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
+        return None if math.isnan(v) else v
     if isinstance(v, Decimal):
-        return round(float(v), 6)
+        return float(v)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
@@ -35,8 +35,24 @@ def _norm(v):
     return v
 
 
+def _sort_key(row: tuple) -> str:
+    return repr(tuple(round(v, 3) if isinstance(v, float) else v for v in row))
+
+
 def normalised(rows) -> list[tuple]:
-    return sorted((tuple(_norm(v) for v in r) for r in rows), key=repr)
+    return sorted((tuple(_norm(v) for v in r) for r in rows), key=_sort_key)
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def same_rows(a: list[tuple], b: list[tuple]) -> bool:
+    return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
 
 
 def compare(spark_df, sql: str, raw_dir: str) -> tuple[bool, str]:
@@ -45,8 +61,8 @@ def compare(spark_df, sql: str, raw_dir: str) -> tuple[bool, str]:
     if got is None:
         return False, f"columns differ: spark {spark_df.columns} vs sql {cols}"
     a, b = normalised(got), normalised(ref)
-    if a == b:
+    if same_rows(a, b):
         return True, f"{len(a)} rows"
-    only_spark = [r for r in a if r not in b][:3]
-    only_sql = [r for r in b if r not in a][:3]
+    only_spark = [x for x, y in zip(a, b) if not _same(x, y)][:3]
+    only_sql = [y for x, y in zip(a, b) if not _same(x, y)][:3]
     return False, f"spark {len(a)} rows, sql {len(b)} rows; spark-only {only_spark}; sql-only {only_sql}"

@@ -26,19 +26,13 @@ DEFAULT_SEGMENT = "Standard"
 EVENT_ORDER = ["changed_at", "update_id"]
 
 
-def map_status(updates: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Deduplicate status pushes by update_id and map status spellings.
-
-    Unknown spellings keep the row with a NULL ``status``; ``raw_status``
-    keeps the pushed text.
-    """
+def _map_status_spellings(updates: DataFrame, lexicon: DataFrame) -> DataFrame:
     aliases = F.broadcast(
         alias_map(lexicon, "status_alias").select(
             F.col("term").alias("_sterm"), F.col("label").alias("_slabel")
         )
     )
-    dedup = updates.dropDuplicates(["update_id"])
-    keyed = dedup.withColumnRenamed("status", "raw_status").withColumn(
+    keyed = updates.withColumnRenamed("status", "raw_status").withColumn(
         "_skey", key_text(F.col("raw_status"))
     )
     return (
@@ -48,6 +42,25 @@ def map_status(updates: DataFrame, lexicon: DataFrame) -> DataFrame:
     )
 
 
+def dedupe_per_ticket(df: DataFrame, key: str) -> DataFrame:
+    """Drop replayed copies (equal ``key``) inside one hash partitioning by ticket.
+
+    Copies share their ticket, so hashing by ``ticket_id`` first lets the
+    de-duplication, the per-ticket window and the per-ticket aggregate that
+    follow all reuse a single shuffle.
+    """
+    return df.repartition("ticket_id").dropDuplicates(["ticket_id", key])
+
+
+def map_status(updates: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Deduplicate status pushes by update_id and map status spellings.
+
+    Unknown spellings keep the row with a NULL ``status``; ``raw_status``
+    keeps the pushed text.
+    """
+    return _map_status_spellings(dedupe_per_ticket(updates, "update_id"), lexicon)
+
+
 def _event_window() -> Window:
     return Window.partitionBy("ticket_id").orderBy(*EVENT_ORDER)
 
@@ -69,8 +82,15 @@ def status_history(updates: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 
 def state_events(updates: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Mapped status events with the previous mapped status of the same ticket."""
-    mapped = map_status(updates, lexicon).filter(F.col("status").isNotNull())
+    """Mapped status events with the previous mapped status of the same ticket.
+
+    Replayed copies are not removed here: a copy has the same (changed_at,
+    update_id) as its original, so it sits next to it in event order and can
+    change neither first/last values nor the count of moves from a final to
+    an open status. Skipping the de-duplication saves a shuffle of the
+    largest table.
+    """
+    mapped = _map_status_spellings(updates, lexicon).filter(F.col("status").isNotNull())
     return mapped.withColumn("previous_status", F.lag("status").over(_event_window()))
 
 
@@ -148,7 +168,8 @@ def reopen_counts(updates: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 def ticket_csat(updates: DataFrame) -> DataFrame:
     """Satisfaction of each ticket: the last valid (1 to 5) answer it received."""
-    valid = updates.dropDuplicates(["update_id"]).filter(F.col("csat").between(1, 5))
+    # Copies cannot change which answer is the last, so no de-duplication.
+    valid = updates.filter(F.col("csat").between(1, 5))
     return valid.groupBy("ticket_id").agg(
         F.max_by(F.col("csat"), F.struct(*EVENT_ORDER)).alias("csat")
     )
@@ -156,14 +177,14 @@ def ticket_csat(updates: DataFrame) -> DataFrame:
 
 def clean_interactions(interactions: DataFrame) -> DataFrame:
     """Interactions with replays removed and a case-folded, trimmed type."""
-    return interactions.dropDuplicates(["interaction_id"]).withColumn(
+    return dedupe_per_ticket(interactions, "interaction_id").withColumn(
         "type_key", key_text(F.col("interaction_type"))
     )
 
 
 def first_responses(interactions: DataFrame) -> DataFrame:
-    """Earliest customer-facing agent reply of each ticket."""
-    cleaned = clean_interactions(interactions)
+    """Earliest customer-facing agent reply of each ticket (copies cannot change a minimum)."""
+    cleaned = interactions.withColumn("type_key", key_text(F.col("interaction_type")))
     replies = cleaned.filter(
         (F.col("type_key") == "reply")
         & F.col("agent_code").isNotNull()

@@ -26,4 +26,4 @@ def available() -> list[str]:
 def reference_sql(name: str) -> str:
     """Complete DuckDB statement for one query over the raw tables as views."""
     chain = "\n".join(line for line in _read(CHAIN).splitlines() if not line.startswith("--"))
-    return "WITH " + chain.strip() + "\n" + _read(name)
+    return "WITH RECURSIVE " + chain.strip() + "\n" + _read(name)

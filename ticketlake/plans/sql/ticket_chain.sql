@@ -169,6 +169,60 @@ csat AS (
   SELECT ticket_id, csat FROM updates WHERE csat BETWEEN 1 AND 5
   QUALIFY row_number() OVER (PARTITION BY ticket_id ORDER BY changed_at DESC, update_id DESC) = 1
 ),
+sentiment AS (
+  SELECT l.ticket_id, CAST(count(w.label) FILTER (WHERE w.label = 'positive') AS INTEGER) AS positive_hits,
+         CAST(count(w.label) FILTER (WHERE w.label = 'negative') AS INTEGER) AS negative_hits
+  FROM latest l
+  LEFT JOIN body_tokens t USING (ticket_id)
+  LEFT JOIN (SELECT DISTINCT term, label FROM lexicon WHERE kind = 'sentiment') w ON w.term = t.token
+  GROUP BY l.ticket_id
+),
+sentiment_score AS (
+  SELECT ticket_id, positive_hits, negative_hits,
+         CAST(CASE WHEN positive_hits + negative_hits = 0 THEN 0
+              ELSE sign(positive_hits - negative_hits)
+                   * ((abs(positive_hits - negative_hits) * 200 + (positive_hits + negative_hits))
+                      // (2 * (positive_hits + negative_hits))) / 100.0 END AS DECIMAL(3,2)) AS sentiment_score
+  FROM sentiment
+),
+subject_tokens AS (
+  SELECT ticket_id, list_transform(regexp_extract_all(coalesce(subject, ''), '\p{L}+'), lambda t: lower(t)) AS toks
+  FROM latest
+),
+product AS (
+  SELECT l.ticket_id, m.product_key, m.product_name
+  FROM latest l
+  LEFT JOIN (
+    SELECT s.ticket_id, p.product_key, p.product_name FROM subject_tokens s
+    JOIN (SELECT product_key, product_name,
+                 list_transform(regexp_extract_all(product_name, '\p{L}+'), lambda t: lower(t)) AS ptoks
+          FROM product_catalog) p
+      ON len(p.ptoks) > 0
+     AND (' ' || array_to_string(s.toks, ' ') || ' ') LIKE ('% ' || array_to_string(p.ptoks, ' ') || ' %')
+    QUALIFY row_number() OVER (PARTITION BY s.ticket_id ORDER BY len(p.ptoks) DESC, p.product_key) = 1
+  ) m USING (ticket_id)
+),
+tag_elements AS (
+  SELECT ticket_id, lower(trim(regexp_replace(tag, '[\s\x{00A0}]+', ' ', 'g'))) AS tag_name, pos
+  FROM (SELECT ticket_id, unnest(tags) AS tag, generate_subscripts(tags, 1) AS pos FROM latest WHERE tags IS NOT NULL)
+),
+known_tags AS (
+  SELECT tag_name, row_number() OVER (ORDER BY tag_name) AS tag_key
+  FROM (SELECT DISTINCT lower(term) AS tag_name FROM lexicon WHERE kind = 'tag')
+),
+all_tags AS (
+  SELECT tag_key, tag_name, false AS is_new FROM known_tags
+  UNION ALL
+  SELECT (SELECT coalesce(max(tag_key), 0) FROM known_tags) + row_number() OVER (ORDER BY tag_name), tag_name, true
+  FROM (SELECT DISTINCT tag_name FROM tag_elements WHERE tag_name <> ''
+        EXCEPT SELECT tag_name FROM known_tags)
+),
+bridge AS (
+  SELECT b.ticket_id, a.tag_key, b.tag_name,
+         CAST(row_number() OVER (PARTITION BY b.ticket_id ORDER BY b.pos) AS INTEGER) AS tag_order
+  FROM (SELECT ticket_id, tag_name, min(pos) AS pos FROM tag_elements WHERE tag_name <> '' GROUP BY 1, 2) b
+  LEFT JOIN all_tags a USING (tag_name)
+),
 flags AS (
   SELECT delivery_id, ticket_id,
     CASE WHEN (subject IS NULL OR regexp_replace(subject, '[\s\x{00A0}]+', '', 'g') = '')
@@ -197,4 +251,17 @@ fact AS (
   LEFT JOIN durations d USING (ticket_id)
   LEFT JOIN sla_flag f USING (ticket_id)
   LEFT JOIN csat cs USING (ticket_id)
+),
+walk AS (
+  SELECT category_key AS start_key, category_key AS at_key, parent_key AS at_parent,
+         [category_key] AS visited, [category_name] AS names
+  FROM category_tree
+  UNION ALL
+  SELECT w.start_key, t.category_key, t.parent_key, list_append(w.visited, t.category_key), list_append(w.names, t.category_name)
+  FROM walk w JOIN category_tree t ON t.category_key = w.at_parent
+  WHERE NOT list_contains(w.visited, t.category_key)
+),
+walk_last AS (
+  SELECT start_key, at_key, at_parent, visited, names FROM walk
+  QUALIFY row_number() OVER (PARTITION BY start_key ORDER BY len(visited) DESC) = 1
 )
