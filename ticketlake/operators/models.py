@@ -56,11 +56,11 @@ def feature_pipeline(min_df: float = 2.0) -> Pipeline:
 def candidate(name: str):
     """Untrained classifier of a candidate name, reading features and label_index."""
     if name == "logistic_regression":
-        return LogisticRegression(featuresCol="features", labelCol="label_index", maxIter=60, regParam=0.001)
+        return LogisticRegression(featuresCol="features", labelCol="label_index", maxIter=30, regParam=0.001)
     if name == "linear_svc":
         return OneVsRest(
-            classifier=LinearSVC(featuresCol="features", labelCol="label_index", maxIter=40, regParam=0.001),
-            featuresCol="features", labelCol="label_index", parallelism=4,
+            classifier=LinearSVC(featuresCol="features", labelCol="label_index", maxIter=15, regParam=0.001),
+            featuresCol="features", labelCol="label_index", parallelism=8,
         )
     if name == "naive_bayes":
         return NaiveBayes(featuresCol="features", labelCol="label_index", modelType="multinomial", smoothing=0.1)
@@ -141,7 +141,7 @@ def escalation_pipeline(categorical: list[str], numeric: list[str]) -> Pipeline:
                             outputCols=[f"{c}_vec" for c in categorical], handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in categorical] + numeric, outputCol="features",
                                 handleInvalid="keep")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", maxIter=50, regParam=0.01)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", maxIter=25, regParam=0.01)
     return Pipeline(stages=[*indexers, encoder, assembler, lr])
 
 

@@ -10,19 +10,16 @@ from __future__ import annotations
 
 import os
 
-import pandas as pd
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from ticketlake.functions.text import key_text
+from ticketlake.operators import lifecycle
 from ticketlake.operators.intake import latest_delivery
 from ticketlake.operators.loading import rewrite_partitions
 from ticketlake.operators.models import classify_with_review
-from ticketlake.operators.vocab import alias_map
-from ticketlake.schemas import FINAL_STATUSES, OPEN_STATUSES, RAW_SCHEMAS
+from ticketlake.schemas import RAW_SCHEMAS
 from ticketlake.streaming.sinks import BucketedTable
 
 INGEST_COLUMNS = ["ticket_id", "delivery_id", "source", "received_at", "subject", "priority_text", "category_text"]
@@ -56,78 +53,32 @@ def start_ingest(feed: DataFrame, table: BucketedTable, checkpoint: str) -> Stre
     return _run(feed, process, checkpoint)
 
 
-STATE_OUTPUT = (
-    "ticket_id long, created_at timestamp, status string, resolved_at timestamp, closed_at timestamp, "
-    "agent_code string, reopened_count int, last_changed_at timestamp"
-)
-STATE_STORE = "update_ids array<long>, statuses array<string>, changed_by array<string>, changed_at array<timestamp>"
-
-
-def summarize_events(ticket_id: int, events: pd.DataFrame) -> dict:
-    """Current state of one ticket from all its events (same rules as the batch job)."""
-    mapped = events[events["status"].notna()].sort_values(["changed_at", "update_id"], kind="mergesort")
-    statuses = mapped["status"].tolist()
-    times = mapped["changed_at"].tolist()
-    new_times = [t for s, t in zip(statuses, times) if s == "New"]
-    created = min(new_times) if new_times else None
-    status = statuses[-1] if statuses else "New"
-    resolved = max((t for s, t in zip(statuses, times) if s == "Resolved"), default=None)
-    closed = max((t for s, t in zip(statuses, times) if s == "Closed"), default=None)
-    agent = None
-    for s, who in zip(statuses, mapped["changed_by"].tolist()):
-        if s == "In Progress" and who is not None and not pd.isna(who):
-            agent = who
-            break
-    reopened = sum(
-        1 for prev, cur in zip(statuses, statuses[1:]) if cur in OPEN_STATUSES and prev in FINAL_STATUSES
-    )
-    return {
-        "ticket_id": ticket_id,
-        "created_at": created,
-        "status": status,
-        "resolved_at": resolved if status in ("Resolved", "Closed") else None,
-        "closed_at": closed if status == "Closed" else None,
-        "agent_code": agent,
-        "reopened_count": reopened,
-        "last_changed_at": max(times) if times else created,
-    }
-
-
-def _state_step(key, pdfs, state):
-    """applyInPandasWithState step: fold new events into the ticket's stored events."""
-    ticket_id = int(key[0])
-    frames = [pdf[["update_id", "status", "changed_by", "changed_at"]] for pdf in pdfs]
-    if state.exists:
-        ids, statuses, who, when = state.get
-        frames.append(pd.DataFrame({"update_id": ids, "status": statuses, "changed_by": who, "changed_at": when}))
-    events = pd.concat(frames, ignore_index=True).drop_duplicates("update_id")
-    events["changed_at"] = pd.to_datetime(events["changed_at"])
-    state.update((
-        events["update_id"].astype("int64").tolist(),
-        events["status"].where(events["status"].notna(), None).tolist(),
-        events["changed_by"].where(events["changed_by"].notna(), None).tolist(),
-        events["changed_at"].tolist(),
-    ))
-    yield pd.DataFrame([summarize_events(ticket_id, events)])
-
-
-def start_ticket_state(updates: DataFrame, lexicon: DataFrame, table: BucketedTable, checkpoint: str) -> StreamingQuery:
-    """Per-ticket state kept in the checkpoint; each change replaces the ticket's row."""
-    aliases = F.broadcast(alias_map(lexicon, "status_alias").select(
-        F.col("term").alias("_t"), F.col("label").alias("status")))
-    mapped = (
-        updates.withColumn("_k", key_text(F.col("status"))).drop("status")
-        .join(aliases, F.col("_k") == F.col("_t"), "left")
-        .select("ticket_id", "update_id", "status", "changed_by", "changed_at")
-    )
-    states = mapped.groupBy("ticket_id").applyInPandasWithState(
-        _state_step, STATE_OUTPUT, STATE_STORE, "update", GroupStateTimeout.NoTimeout
-    )
+def start_ticket_state(updates: DataFrame, lexicon: DataFrame, root: str, checkpoint: str,
+                       buckets: int = 16) -> StreamingQuery:
+    """Keep each ticket's state current from a stream of status pushes.
+
+    The per-ticket state is the ticket's event store: every micro-batch adds
+    its unseen pushes to a table bucketed by ticket (replays are dropped by
+    update_id), recomputes the state of the batch's tickets from all their
+    stored events with the batch rules, and replaces those tickets' rows in
+    the state table. Late and out-of-order pushes therefore count exactly like
+    timely ones, and a batch re-run after a failure changes nothing.
+    """
+    spark = updates.sparkSession
+    events = BucketedTable(spark, os.path.join(root, "events"), "ticket_id", buckets)
+    states = BucketedTable(spark, os.path.join(root, "ticket_state"), "ticket_id", buckets)
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        table.replace(batch)
+        touched = batch.select("ticket_id").distinct()
+        stored = events.append_new(batch.dropDuplicates(["update_id"]), "update_id").drop("_bucket")
+        mine = stored.join(touched, "ticket_id", "left_semi")
+        states.replace(lifecycle.state_from_events(mine, lexicon))
+
+    return _run(updates, process, checkpoint)
+
 
-    return _run(states, process, checkpoint, mode="update")
+def read_ticket_state(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.parquet(os.path.join(root, "ticket_state")).drop("_bucket")
 
 
 def start_dashboard(feed: DataFrame, root: str, checkpoint: str, lateness_hours: int = 2) -> StreamingQuery:

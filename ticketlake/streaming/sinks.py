@@ -60,5 +60,20 @@ class BucketedTable:
         merged = b if stored is None else stored.join(b.select(self.key), self.key, "left_anti").unionByName(b)
         rewrite_partitions(self.path, merged, BUCKET)
 
+    def append_new(self, batch: DataFrame, unique: str) -> DataFrame:
+        """Append rows whose ``unique`` value is not stored yet; return the touched buckets' rows.
+
+        Only the buckets the batch touches are read to find stored values.
+        """
+        b = self._bucketed(batch)
+        touched = self._touched(b)
+        if not touched:
+            return b.limit(0)
+        stored = self._stored(touched)
+        fresh = b if stored is None else b.join(stored.select(unique), unique, "left_anti")
+        fresh = fresh.checkpoint(eager=True)
+        fresh.write.mode("append").partitionBy(BUCKET).parquet(self.path)
+        return self.spark.read.parquet(self.path).filter(F.col(BUCKET).isin(touched))
+
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self.path).drop(BUCKET)
