@@ -200,3 +200,11 @@ def test_orphans_count_rows_and_skip_nulls(spark):
     parent = spark.createDataFrame([(1,)], "ticket_id long")
     got = [(r.value, r.rows) for r in quality.orphans(child, "ticket_id", parent, "ticket_id", "c.ticket_id").collect()]
     assert got == [("5", 2)]
+
+
+def test_upsert_takes_null_values_of_the_last_row(spark):
+    schema = "ticket_id long, email string, user_id string, name string, location string, created_at timestamp"
+    first = dims.upsert_customers(None, spark.createDataFrame([(1, "a@x", "U1", "Ann", "Rome", T(2025, 1, 1))], schema))
+    later = spark.createDataFrame([(2, "a@x", None, None, "Oslo", T(2025, 2, 1))], schema)
+    row = dims.upsert_customers(first.checkpoint(), later).collect()[0]
+    assert (row.customer_id, row.customer_name, row.location) == (None, None, "Rome")

@@ -345,10 +345,13 @@ def upsert_customers(dim: DataFrame | None, submitters: DataFrame, as_of: str |
         new = per_email
         base = 0
     else:
-        known = dim.join(per_email.select("email", F.col("customer_id").alias("_cid"),
-                                          F.col("customer_name").alias("_cname")), "email", "left")
-        known = known.withColumn("customer_id", F.coalesce(F.col("_cid"), F.col("customer_id"))).withColumn(
-            "customer_name", F.coalesce(F.col("_cname"), F.col("customer_name"))
+        incoming = per_email.select("email", F.col("customer_id").alias("_cid"),
+                                    F.col("customer_name").alias("_cname"), F.lit(True).alias("_seen"))
+        known = dim.join(incoming, "email", "left")
+        # A known email takes its last incoming row's values, NULLs included.
+        seen = F.col("_seen").isNotNull()
+        known = known.withColumn("customer_id", F.when(seen, F.col("_cid")).otherwise(F.col("customer_id"))).withColumn(
+            "customer_name", F.when(seen, F.col("_cname")).otherwise(F.col("customer_name"))
         ).select(*cols)
         new = per_email.join(dim.select("email"), "email", "left_anti")
         base = max_key(dim, "customer_key")

@@ -209,9 +209,16 @@ def ticket_durations(state: DataFrame, interactions: DataFrame) -> DataFrame:
     )
 
 
-def interaction_metrics(interactions: DataFrame) -> DataFrame:
-    """Per-ticket replies, customer messages, escalation, notes and time spent."""
-    cleaned = clean_interactions(interactions)
+def interaction_metrics(interactions: DataFrame, deduplicated: bool = False) -> DataFrame:
+    """Per-ticket replies, customer messages, escalation, notes and time spent.
+
+    ``deduplicated`` marks input already free of replays (e.g. the stored
+    interaction fact), which skips the de-duplication.
+    """
+    if deduplicated:
+        cleaned = interactions.withColumn("type_key", key_text(F.col("interaction_type")))
+    else:
+        cleaned = clean_interactions(interactions)
     t = F.col("type_key")
     return cleaned.groupBy("ticket_id").agg(
         F.count_if((t == "reply") & F.col("agent_code").isNotNull()).alias("response_count"),

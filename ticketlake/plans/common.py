@@ -8,8 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlake.operators.fact import DEFAULT_AS_OF, TicketModel
+from ticketlake.session import new_run_dir
 from ticketlake.sources.raw import RawTables
 
+WRITE_OPTIONS = {"compression": "zstd"}
+
 
 def model(spark: SparkSession, raw_dir: str, as_of: str = DEFAULT_AS_OF) -> TicketModel:
     """Ticket model over the raw tables of ``raw_dir``."""
@@ -59,3 +62,17 @@ def is_open(status: Column) -> Column:
 def ordered(df: DataFrame, *cols: Column) -> DataFrame:
     """Sort the final (aggregated, small) result for presentation."""
     return df.orderBy(*cols)
+
+
+def store(spark: SparkSession, df: DataFrame, purpose: str, partition_by: list[str] | None = None,
+          path: str | None = None) -> DataFrame:
+    """Write a table (zstd Parquet) to a fresh run folder and return it read back.
+
+    Reading the stored table back also cuts the lineage of what follows.
+    """
+    target = path or new_run_dir(spark, purpose)
+    writer = df.write.mode("errorifexists").options(**WRITE_OPTIONS)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(target)
+    return spark.read.parquet(target)

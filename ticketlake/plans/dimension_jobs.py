@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ticketlake.operators import dimensions as dims
 from ticketlake.operators.submitters import current_users
-from ticketlake.plans.common import model
+from ticketlake.plans.common import model, store
 
 SCD_TRACKED = ["email", "segment", "city", "company"]
 
@@ -38,10 +38,19 @@ def build_tag_bridge(spark: SparkSession, raw_dir: str) -> DataFrame:
     return dims.tag_bridge(m.latest, tags)
 
 
-def customer_scd2(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Type-2 history of portal users on email, segment, city and company."""
+def customer_scd2(spark: SparkSession, raw_dir: str, cutoff: str = "2025-10-01 00:00:00") -> DataFrame:
+    """Type-2 history of portal users on email, segment, city and company.
+
+    The directory versions before the cutoff are loaded into a stored
+    dimension; later versions are then merged into it (changed rows closed,
+    new versions appended) and the merged dimension is stored.
+    """
     users = model(spark, raw_dir).tables.portal_users
-    return dims.apply_scd2(None, users, "user_id", SCD_TRACKED, "updated_at").select(
+    cut = F.to_timestamp(F.lit(cutoff))
+    first = store(spark, dims.apply_scd2(None, users.filter(F.col("updated_at") < cut), "user_id", SCD_TRACKED,
+                                         "updated_at"), "customer_scd2")
+    merged = dims.apply_scd2(first, users.filter(F.col("updated_at") >= cut), "user_id", SCD_TRACKED, "updated_at")
+    return store(spark, merged, "customer_scd2").select(
         "customer_key", "user_id", "email", "segment", "city", "company", "first_name",
         "last_name", "valid_from", "valid_to", "is_current", "version",
     )
@@ -75,10 +84,18 @@ def submitter_rows(m) -> DataFrame:
     )
 
 
-def upsert_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Customer dimension upserted from ticket submitters matched on email."""
+def upsert_customers(spark: SparkSession, raw_dir: str, cutoff: str = "2025-11-01 00:00:00") -> DataFrame:
+    """Customer dimension upserted from ticket submitters matched on email.
+
+    Submitters of tickets created before the cutoff are upserted into an empty
+    stored dimension; the later ones are upserted into it, keeping the keys of
+    known emails; the result is stored.
+    """
     m = model(spark, raw_dir)
-    return dims.upsert_customers(None, submitter_rows(m))
+    rows = submitter_rows(m)
+    cut = F.to_timestamp(F.lit(cutoff))
+    first = store(spark, dims.upsert_customers(None, rows.filter(F.col("created_at") < cut)), "customers")
+    return store(spark, dims.upsert_customers(first, rows.filter(F.col("created_at") >= cut)), "customers")
 
 
 def agent_counters(agents: DataFrame, state: DataFrame, csat: DataFrame) -> DataFrame:
@@ -98,11 +115,10 @@ def agent_counters(agents: DataFrame, state: DataFrame, csat: DataFrame) -> Data
 
 
 def refresh_agent_counters(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Agent dimension counters: tickets resolved and mean satisfaction."""
+    """Agent dimension with refreshed counters (stored): tickets resolved and mean satisfaction."""
     m = model(spark, raw_dir)
-    return agent_counters(m.tables.agents, m.state, m.csat).select(
-        "agent_code", "tickets_resolved", "avg_satisfaction"
-    )
+    refreshed = store(spark, agent_counters(m.tables.agents, m.state, m.csat), "dim_agent")
+    return refreshed.select("agent_code", "tickets_resolved", "avg_satisfaction")
 
 
 def refresh_customer_counters(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from ticketlake.functions.timefmt import minutes_between
 from ticketlake.operators import intake, lifecycle
 from ticketlake.operators.fact import DEFAULT_AS_OF
-from ticketlake.plans.common import model
+import os
+
+from ticketlake.plans.common import model, store
+from ticketlake.session import new_run_dir
 
 LATEST_COLUMNS = [
     "delivery_id", "ticket_id", "source", "received_at", "created_text", "subject", "body",
@@ -38,8 +41,19 @@ def normalize_ticket_text(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def quarantine_incomplete_tickets(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Quarantine flag and reason of every delivery row (replays kept)."""
-    return model(spark, raw_dir).quarantine.select("delivery_id", "ticket_id", "quarantined", "reason")
+    """Quarantine flag and reason of every delivery row (replays kept).
+
+    Quarantined rows are stored with their reason in a quarantine table and
+    passing rows in the onward table; the flags of both are returned.
+    """
+    flagged = model(spark, raw_dir).quarantine
+    root = new_run_dir(spark, "quarantine")
+    held = store(spark, flagged.filter(F.col("quarantined")), "quarantine",
+                 path=os.path.join(root, "quarantine_ticket_feed"))
+    passed = store(spark, flagged.filter(~F.col("quarantined")).drop("reason"), "quarantine",
+                   path=os.path.join(root, "ticket_feed_passed"))
+    cols = ["delivery_id", "ticket_id", "quarantined", "reason"]
+    return held.select(*cols).unionByName(passed.withColumn("reason", F.lit(None).cast("string")).select(*cols))
 
 
 def canonical_priority(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -97,8 +111,9 @@ def route_to_queue(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def ticket_text_table(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Side table of ticket subject and body with code-point lengths."""
-    return intake.ticket_text(model(spark, raw_dir).latest)
+    """Side table of ticket subject and body with code-point lengths (stored compressed)."""
+    text = intake.ticket_text(model(spark, raw_dir).latest).sortWithinPartitions("ticket_id")
+    return store(spark, text, "ticket_text")
 
 
 def reopen_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -108,8 +123,10 @@ def reopen_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def load_interactions(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Per-ticket interaction metrics (responses, messages, escalation, time)."""
-    return lifecycle.interaction_metrics(model(spark, raw_dir).tables.interactions)
+    """Store the interaction fact with date and time keys; return per-ticket metrics."""
+    interactions = model(spark, raw_dir).tables.interactions
+    fact = store(spark, lifecycle.interaction_fact(interactions), "interaction_fact", partition_by=["occurred_date"])
+    return lifecycle.interaction_metrics(fact, deduplicated=True)
 
 
 def escalations_due(spark: SparkSession, raw_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
