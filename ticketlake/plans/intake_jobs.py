@@ -125,7 +125,9 @@ def reopen_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
 def load_interactions(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Store the interaction fact with date and time keys; return per-ticket metrics."""
     interactions = model(spark, raw_dir).tables.interactions
-    fact = store(spark, lifecycle.interaction_fact(interactions), "interaction_fact", partition_by=["occurred_date"])
+    # Month partitions keep files large; the date key stays in every row.
+    rows = lifecycle.interaction_fact(interactions).withColumn("occurred_month", F.date_format("occurred_at", "yyyy-MM"))
+    fact = store(spark, rows, "interaction_fact", partition_by=["occurred_month"])
     return lifecycle.interaction_metrics(fact, deduplicated=True)
 
 
