@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlake.llm import bpe
+from ticketlake.llm import bpe, contamination
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
@@ -33,3 +33,12 @@ def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
     encoded = bpe.encode_texts(read(spark, folder, "documents"), tokenizer)
     decoded = bpe.decode_ids(encoded.withColumn("ids_sha256", F.sha2("ids", 256)), tokenizer)
     return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document that stand inside a benchmark window, and the items found in it."""
+    found = contamination.find_contamination(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "items").cast("binary"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+    )

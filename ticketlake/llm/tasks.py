@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from ticketlake.llm.words import SLICE_BYTES, Texts, slices
+from ticketlake.session import shared_dir
 
 
 def map_texts(
@@ -27,6 +30,27 @@ def map_texts(
         for batch in batches:
             for row, end, texts in slices(batch.column(text), limit):
                 columns = work(batch.slice(row, end - row), texts)
-                yield pa.RecordBatch.from_arrays([pa.array(columns[name]) if not isinstance(columns[name], pa.Array) else columns[name] for name in names], names)
+                yield pa.RecordBatch.from_arrays([to_arrow(columns[name]) for name in names], names)
 
     return rows.mapInArrow(run, schema)
+
+
+def to_arrow(values: object) -> pa.Array:
+    return values if isinstance(values, pa.Array) else pa.array(values)
+
+
+def settle(rows: DataFrame) -> DataFrame:
+    """Store rows in the cluster's shared checkpoint folder, so that later jobs do not compute them again."""
+    shared_dir(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def fold(key: str, folds: int) -> Column:
+    """Fold of a row: the CRC-32 of its key, written as text, modulo `folds`; null keys fall into fold 0."""
+    return F.coalesce(F.pmod(F.crc32(F.col(key).cast("string").cast("binary")), F.lit(folds)), F.lit(0))
+
+
+def long_lists(values: np.ndarray, width: int) -> pa.Array:
+    """A column of lists of `width` 64-bit integers each."""
+    bounds = np.arange(0, len(values) * width + 1, width, dtype=np.int32)
+    return pa.ListArray.from_arrays(bounds, pa.array(values.reshape(-1).view(np.int64)))
