@@ -12,7 +12,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlake.llm import bpe, contamination
+from ticketlake.llm import bpe, contamination, quality_classifier, quality_rules, toxicity
+from ticketlake.llm.tasks import fold
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
@@ -42,3 +43,25 @@ def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.concat_ws(",", "items").cast("binary"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def score_toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that each document is toxic; every fifth of the labels, by id, is held out of the fit."""
+    scored = toxicity.score_toxicity(read(spark, folder, "documents"), read(spark, folder, "labels"), fold("doc_id", 5) != 0)
+    return scored.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "spans")
+
+
+def score_document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that each document is of good quality; every fourth of the labels, by id, is held out of the fit."""
+    scored = quality_classifier.score_quality(read(spark, folder, "documents"), read(spark, folder, "labels"), fold("doc_id", 4) != 2)
+    return scored.select("doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def filter_by_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of every document, whether it fails the fixed limits, and whether the weighed votes keep it."""
+    judged = quality_rules.judge_quality(read(spark, folder, "documents"))
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
+        (~failed & (F.col("good") >= 0.5)).alias("kept"), "good",
+    )

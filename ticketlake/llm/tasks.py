@@ -24,7 +24,7 @@ def map_texts(
 
     `work` returns the columns named in `schema`, of any common length. Tasks hold one slice at a time.
     """
-    names = [field.split()[0] for field in schema.split(", ")]
+    names = [field.split()[0] for field in schema.split(", ")]  # commas inside types have no space after them
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
