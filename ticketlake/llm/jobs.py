@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlake.llm import bpe, contamination, quality_classifier, quality_rules, toxicity
+from ticketlake.llm import bpe, contamination, language_model, quality_classifier, quality_rules, toxicity
 from ticketlake.llm.tasks import fold
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -65,3 +65,15 @@ def filter_by_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
         (~failed & (F.col("good") >= 0.5)).alias("kept"), "good",
     )
+
+
+def score_document_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document by word frequencies and by the latent-state model.
+
+    Every fifth of the documents, by id, is held out of both.
+    """
+    scored, tokens = language_model.score_language(read(spark, folder, "documents"), fold("doc_id", 5) != 1)
+    return scored.select(
+        "doc_id", (fold("doc_id", 5) == 1).alias("held_out"), "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
+        F.col("word_score").alias("base_score"), "score",
+    )

@@ -23,8 +23,9 @@ SPACE = r"[ \t-\r]+"
 #: Repeated text is looked for in windows of so many words.
 REPEAT = 3
 #: Where the estimates begin: the share of good documents, and rates of the votes -1, 0 and 1 on bad and good ones.
+#: A bad document is thought to fail a few of the rules, not most of them.
 FIRST_SHARE = 0.8
-FIRST_ON_BAD, FIRST_ON_GOOD = [0.5, 0.3, 0.2], [0.02, 0.28, 0.7]
+FIRST_ON_BAD, FIRST_ON_GOOD = [0.3, 0.2, 0.5], [0.005, 0.195, 0.8]
 #: The beginning counts as so many rows, so that no rule becomes certain and good stays good.
 PRIOR_ROWS = 20.0
 ROUNDS = 25
@@ -80,14 +81,19 @@ def vote(bad: Column, good: Column) -> Column:
 
 
 def rules() -> dict[str, Column]:
-    """Votes of the rules on the counts of `text_counts`."""
+    """Votes of the rules on the counts of `text_counts`.
+
+    Each fault is looked for in two ways: votes that agree with no other vote would be taken for noise.
+    """
     n, word = F.col("n_words"), F.col("word_chars") / F.greatest("n_words", F.lit(1))
     return {
         "length": vote(n < 30, n >= 100),
         "word_length": vote((word < 2) | (word > 16), word.between(3, 9)),
         "symbols": vote(F.col("n_symbols") * 10 > n, F.col("n_symbols") * 50 <= n),
+        "symbol_chars": vote(F.col("n_symbols") * 30 > F.col("word_chars"), F.col("n_symbols") * 200 <= F.col("word_chars")),
         "lines": vote(F.col("n_dup_lines") * 20 > n, F.col("n_dup_lines") == 0),
-        "repeats": vote(F.col("n_repeat_words") * 3 > n, F.col("n_repeat_words") * 10 <= n),
+        "repeats": vote(F.col("n_repeat_words") * 5 > n, F.col("n_repeat_words") * 5 <= n),
+        "mostly_repeats": vote(F.col("n_repeat_words") * 3 > n, F.col("n_repeat_words") * 5 <= n),
     }
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketlake.llm.words import SLICE_BYTES, Texts, slices
-from ticketlake.session import shared_dir
+from ticketlake.session import new_run_dir, shared_dir
 
 
 def map_texts(
@@ -54,3 +54,10 @@ def long_lists(values: np.ndarray, width: int) -> pa.Array:
     """A column of lists of `width` 64-bit integers each."""
     bounds = np.arange(0, len(values) * width + 1, width, dtype=np.int32)
     return pa.ListArray.from_arrays(bounds, pa.array(values.reshape(-1).view(np.int64)))
+
+
+def stored(rows: DataFrame, purpose: str, *partitions: str) -> DataFrame:
+    """Write rows as a Parquet table in the cluster's shared folder and read it back, for larger intermediates."""
+    path = new_run_dir(rows.sparkSession, f"llm/{purpose}")
+    rows.write.partitionBy(*partitions).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
