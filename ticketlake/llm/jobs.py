@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlake.llm import bpe, contamination, language_model, quality_classifier, quality_rules, toxicity
+from ticketlake.llm import bpe, contamination, language_model, near_duplicates, quality_classifier, quality_rules, toxicity
 from ticketlake.llm.tasks import fold
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -77,3 +77,9 @@ def score_document_language(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", (fold("doc_id", 5) == 1).alias("held_out"), "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
         F.col("word_score").alias("base_score"), "score",
     )
+
+
+def group_document_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Group of near-duplicates of every document, by shared runs of four words; the smallest id of a group is kept."""
+    grouped = near_duplicates.group_near_duplicates(read(spark, folder, "documents"), length=4, least=0.8)
+    return grouped.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
