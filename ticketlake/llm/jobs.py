@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlake.llm import bpe, contamination, language_model, near_duplicates, quality_classifier, quality_rules, toxicity
+from ticketlake.llm import bpe, contamination, language_model, near_duplicates, personal_data, quality_classifier, quality_rules, toxicity
 from ticketlake.llm.tasks import fold
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -83,3 +83,15 @@ def group_document_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Group of near-duplicates of every document, by shared runs of four words; the smallest id of a group is kept."""
     grouped = near_duplicates.group_near_duplicates(read(spark, folder, "documents"), length=4, least=0.8)
     return grouped.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def find_document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data of every document: counts and a digest of the spans that patterns decide, and all spans."""
+    found = personal_data.find_personal_data(read(spark, folder, "documents"))
+    listed = lambda spans: F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+    sure = F.filter("spans", lambda s: s["sure"])
+    number = lambda kind: F.size(F.filter(sure, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id", *(number(kind) for kind in personal_data.KINDS),
+        F.sha2(listed(sure).cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"),
+    )

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ticketlake.llm.words import SLICE_BYTES, Texts, slices
 from ticketlake.session import new_run_dir, shared_dir
@@ -16,15 +17,16 @@ from ticketlake.session import new_run_dir, shared_dir
 def map_texts(
     rows: DataFrame,
     work: Callable[[pa.RecordBatch, Texts], dict[str, object]],
-    schema: str,
+    schema: str | StructType,
     text: str = "text",
     limit: int = SLICE_BYTES,
 ) -> DataFrame:
     """Apply `work` to slices of about `limit` bytes of text; it gets the slice's rows and texts.
 
-    `work` returns the columns named in `schema`, of any common length. Tasks hold one slice at a time.
+    `work` returns the columns named in `schema`, of any common length. In a schema given as text, only commas
+    between columns have a space behind them. Tasks hold one slice at a time.
     """
-    names = [field.split()[0] for field in schema.split(", ")]  # commas inside types have no space after them
+    names = [field.split()[0] for field in schema.split(", ")] if isinstance(schema, str) else schema.names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
