@@ -12,7 +12,18 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlake.llm import bpe, contamination, language_model, near_duplicates, personal_data, quality_classifier, quality_rules, toxicity
+from ticketlake.llm import (
+    bpe,
+    contamination,
+    language_model,
+    near_duplicates,
+    personal_data,
+    quality_classifier,
+    quality_rules,
+    sharding,
+    toxicity,
+    warc,
+)
 from ticketlake.llm.tasks import fold
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -95,3 +106,14 @@ def find_document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", *(number(kind) for kind in personal_data.KINDS),
         F.sha2(listed(sure).cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"),
     )
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every page to seekable WARC bundles and read all records back."""
+    pages = read(spark, folder, "pages")
+    return warc.read_records(warc.write_bundles(pages, warc.archive_folder(pages), least=0)).drop("payload")
+
+
+def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Shard of every document, with the size of the shard; none holds more than 64 MiB of text."""
+    return sharding.assign_shards(read(spark, folder, "documents"))
