@@ -6,7 +6,7 @@ register values are candidates. Testing all pairs of a large band would be quadr
 
 1. every member of a band is tested against its smallest id, and the links found give first components;
 2. only members of different components are tested against each other, each one outside the band's largest
-   component against all the others.
+   component against all the others; in large bands, blocks of registers are compared first.
 
 Pairs left out lie in one component already, so no group is lost, whatever its size. Candidates are first judged by
 the likelihood of their registers and then compared on full sets.
@@ -34,6 +34,8 @@ SHINGLE = 5
 SIMILARITY = 0.8
 #: Registers in a band: pairs at similarity 0.8 miss all 64 bands about once in 100,000 times.
 BAND = 8
+#: Members of a band whose pairs are made by a join; larger bands are compared in blocks of `BLOCK` members.
+SMALL, BLOCK = 32, 512
 
 
 def shingle_sets(texts: Texts, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -56,31 +58,38 @@ def shingle_sets(texts: Texts, length: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def sketch_documents(docs: DataFrame, length: int) -> DataFrame:
-    """Per row: doc_id, n_shingles, set_key (a digest of the set) and bands (a hash of each band's registers)."""
+    """Per row: doc_id, n_shingles, set_key (a digest of the set), bands (a hash of each band's registers) and short.
+
+    `short` holds the low byte of every register.
+    """
 
     def work(batch: pa.RecordBatch, texts: Texts) -> dict[str, object]:
         elements, bounds = shingle_sets(texts, length)
-        registers = set_sketches(elements, bounds).astype(np.uint64).reshape(len(texts), -1, BAND)
+        sketches = set_sketches(elements, bounds)
+        registers = sketches.astype(np.uint64).reshape(len(texts), -1, BAND)
         bands = np.broadcast_to(np.arange(REGISTERS // BAND, dtype=np.uint64), registers.shape[:2]).copy()
         for n in range(BAND):
             bands = mix(bands ^ registers[:, :, n])
         keys = [hashlib.blake2b(elements[a:b].tobytes(), digest_size=16).digest() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
         lists = pa.ListArray.from_arrays(np.arange(len(texts) + 1, dtype=np.int32) * bands.shape[1], pa.array(bands.reshape(-1).view(np.int64)))
-        return {"doc_id": batch.column("doc_id"), "n_shingles": np.diff(bounds), "set_key": pa.array(keys, pa.binary()), "bands": lists}
+        return {"doc_id": batch.column("doc_id"), "n_shingles": np.diff(bounds), "set_key": pa.array(keys, pa.binary()), "bands": lists, "short": [row.tobytes() for row in sketches.astype(np.uint8)]}
+
+    return map_texts(docs.select(F.col("doc_id").cast("long"), "text"), work, "doc_id long, n_shingles long, set_key binary, bands array<long>, short binary")
 
-    return map_texts(docs.select(F.col("doc_id").cast("long"), "text"), work, "doc_id long, n_shingles long, set_key binary, bands array<long>")
 
+def linked(pairs: DataFrame, docs: DataFrame, length: int, least: float, estimate: bool = True) -> DataFrame:
+    """Keep the pairs (a, b) of documents whose full sets reach the similarity.
 
-def linked(pairs: DataFrame, docs: DataFrame, length: int, least: float) -> DataFrame:
-    """Keep the pairs (a, b) of documents whose full sets reach the similarity."""
+    With `estimate`, pairs that their registers rule out are not compared on full sets.
+    """
     pairs = settle(pairs)
     wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
 
     def to_sets(batch: pa.RecordBatch, texts: Texts) -> dict[str, object]:
         elements, bounds = shingle_sets(texts, length)
-        registers = set_sketches(elements, bounds)
+        registers = [row.tobytes() for row in set_sketches(elements, bounds)] if estimate else [b""] * len(texts)
         return {
-            "doc_id": batch.column("doc_id"), "registers": [row.tobytes() for row in registers],
+            "doc_id": batch.column("doc_id"), "registers": registers,
             "elements": [elements[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)],
         }
 
@@ -92,10 +101,12 @@ def linked(pairs: DataFrame, docs: DataFrame, length: int, least: float) -> Data
         for batch in batches:
             if not batch.num_rows:
                 continue
-            registers = [np.frombuffer(b"".join(batch.column(f"registers_{x}").to_pylist()), np.uint16).reshape(-1, REGISTERS) for x in "ab"]
             elements = [[np.frombuffer(row, np.uint64) for row in batch.column(f"elements_{x}").to_pylist()] for x in "ab"]
             sizes = [np.array([len(row) for row in rows]) for rows in elements]
-            keep = likely_similar(*registers, *sizes, least)
+            keep = np.ones(batch.num_rows, dtype=bool)
+            if estimate:
+                registers = [np.frombuffer(b"".join(batch.column(f"registers_{x}").to_pylist()), np.uint16).reshape(-1, REGISTERS) for x in "ab"]
+                keep = likely_similar(*registers, *sizes, least)
             for n in np.flatnonzero(keep):
                 shared = len(np.intersect1d(elements[0][n], elements[1][n], assume_unique=True))
                 keep[n] = shared >= least * (sizes[0][n] + sizes[1][n] - shared) - 1e-9
@@ -104,6 +115,37 @@ def linked(pairs: DataFrame, docs: DataFrame, length: int, least: float) -> Data
     return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "registers_a", "registers_b", "elements_a", "elements_b").mapInArrow(run, "a long, b long")
 
 
+def plausible_pairs(outside: DataFrame, others: DataFrame, bands: DataFrame, least: float) -> DataFrame:
+    """Pairs (a, b) across the components of large bands whose short registers agree often enough.
+
+    Both sides of a band are dealt into blocks, and each pair of blocks is compared as a whole inside a task, so that
+    only the pairs worth a closer look become rows. A pair at the wanted similarity fails by chance once in 300,000.
+    """
+    needed = REGISTERS * least - 4.5 * (REGISTERS * least * (1 - least)) ** 0.5
+    blocks = bands.select("band", F.ceil(F.col("outside") / BLOCK).alias("rows"), F.ceil(F.col("size") / BLOCK).alias("columns"))
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        return side.join(blocks, "band").select(
+            "band", F.pmod(F.xxhash64("doc_id"), F.col(own)).alias(own), F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)).alias(other),
+            F.lit(own == "rows").alias("out"), "doc_id", "n_shingles", "component", "short",
+        )
+
+    def compare(table: pa.Table) -> pa.Table:
+        flags = table["out"].to_numpy()
+        ids, sizes, parts = (table[name].to_numpy() for name in ("doc_id", "n_shingles", "component"))
+        registers = np.frombuffer(b"".join(table["short"].to_pylist()), np.uint8).reshape(-1, REGISTERS)
+        left, right, found = np.flatnonzero(flags), np.flatnonzero(~flags), []
+        for row in left:
+            fits = right[(parts[right] != parts[row]) & (np.minimum(sizes[right], sizes[row]) >= least * np.maximum(sizes[right], sizes[row]) - 1e-9)]
+            near = fits[(registers[fits] == registers[row]).sum(axis=1) >= needed]
+            found.append(np.stack([np.full(len(near), ids[row]), ids[near]], axis=1))
+        pairs = np.concatenate(found) if found else np.zeros((0, 2), np.int64)
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+    cells = dealt(outside, "rows", "columns").unionByName(dealt(others, "columns", "rows"))
+    return cells.groupBy("band", "rows", "columns").applyInArrow(compare, "a long, b long")
+
+
 def close_in_size(left: str, right: str, least: float) -> F.Column:
     """Whether two set sizes allow the similarity at all."""
     return F.least(left, right) >= least * F.greatest(left, right) - 1e-9
@@ -125,12 +167,15 @@ def group_near_duplicates(docs: DataFrame, length: int = SHINGLE, least: float =
 
     placed = members.drop("lead").join(connected_components(first_links), F.col("doc_id") == F.col("node"), "left").select("band", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component"))
     parts = placed.groupBy("band", "component").agg(F.count("*").alias("size"))
-    largest = parts.groupBy("band").agg(F.max(F.struct("size", "component")).alias("top"), F.count("*").alias("parts")).where("parts > 1").select("band", F.col("top.component").alias("top"))
-    placed = settle(placed.join(largest, "band"))
-    outside = placed.where("component != top").select("band", F.col("doc_id").alias("a"), F.col("n_shingles").alias("size_a"), F.col("component").alias("part_a"))
-    others = placed.select("band", F.col("doc_id").alias("b"), F.col("n_shingles").alias("size_b"), F.col("component").alias("part_b"))
-    across = outside.join(others, "band").where("part_a != part_b").where(close_in_size("size_a", "size_b", least))
-    across = across.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().join(star, ["a", "b"], "left_anti")
-    links = copies.unionByName(first_links).unionByName(linked(across, docs, length, least))
+    bands = parts.groupBy("band").agg(F.max(F.struct("size", "component")).alias("top"), F.count("*").alias("parts"), F.sum("size").alias("size")).where("parts > 1")
+    bands = settle(bands.select("band", "size", F.col("top.component").alias("top"), (F.col("size") - F.col("top.size")).alias("outside")))
+    placed = settle(placed.join(bands.select("band", "top", (F.col("size") > SMALL).alias("large")), "band"))
+    small = placed.where("not large")
+    others = small.select("band", F.col("doc_id").alias("b"), F.col("n_shingles").alias("size_b"), F.col("component").alias("part_b"))
+    near = small.where("component != top").join(others, "band").where("component != part_b").where(close_in_size("n_shingles", "size_b", least)).select(F.col("doc_id").alias("a"), "b")
+    large = placed.where("large").join(sketches.where("doc_id is not null").select("doc_id", "short").dropDuplicates(["doc_id"]), "doc_id")
+    far = plausible_pairs(large.where("component != top"), large, bands.where(F.col("size") > SMALL), least)
+    across = near.unionByName(far).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().join(star, ["a", "b"], "left_anti")
+    links = copies.unionByName(first_links).unionByName(linked(across, docs, length, least, estimate=False))
     components = connected_components(links)
     return sketches.join(components, F.col("doc_id") == F.col("node"), "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
