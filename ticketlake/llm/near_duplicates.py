@@ -34,6 +34,7 @@ SHINGLE = 5
 SIMILARITY = 0.8
 #: Registers in a band: pairs at similarity 0.8 miss all 64 bands about once in 100,000 times.
 BAND = 8
+BANDS = REGISTERS // BAND
 #: Members of a band whose pairs are made by a join; larger bands are compared in blocks of `BLOCK` members.
 SMALL, BLOCK = 32, 512
 
@@ -58,8 +59,9 @@ def shingle_sets(texts: Texts, length: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def sketch_documents(docs: DataFrame, length: int) -> DataFrame:
-    """Per row: doc_id, n_shingles, set_key (a digest of the set), bands (a hash of each band's registers) and short.
+    """Per row: doc_id, n_shingles, set_key (a digest of the set), bands and short.
 
+    `bands` holds a hash of each band's registers, which leaves the number of the band when divided by `BANDS`.
     `short` holds the low byte of every register.
     """
 
@@ -67,9 +69,10 @@ def sketch_documents(docs: DataFrame, length: int) -> DataFrame:
         elements, bounds = shingle_sets(texts, length)
         sketches = set_sketches(elements, bounds)
         registers = sketches.astype(np.uint64).reshape(len(texts), -1, BAND)
-        bands = np.broadcast_to(np.arange(REGISTERS // BAND, dtype=np.uint64), registers.shape[:2]).copy()
+        bands = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), registers.shape[:2]).copy()
         for n in range(BAND):
             bands = mix(bands ^ registers[:, :, n])
+        bands = bands - bands % np.uint64(BANDS) + np.arange(BANDS, dtype=np.uint64)
         keys = [hashlib.blake2b(elements[a:b].tobytes(), digest_size=16).digest() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
         lists = pa.ListArray.from_arrays(np.arange(len(texts) + 1, dtype=np.int32) * bands.shape[1], pa.array(bands.reshape(-1).view(np.int64)))
         return {"doc_id": batch.column("doc_id"), "n_shingles": np.diff(bounds), "set_key": pa.array(keys, pa.binary()), "bands": lists, "short": [row.tobytes() for row in sketches.astype(np.uint8)]}
@@ -119,7 +122,7 @@ def plausible_pairs(outside: DataFrame, others: DataFrame, bands: DataFrame, lea
     """Pairs (a, b) across the components of large bands whose short registers agree often enough.
 
     Both sides of a band are dealt into blocks, and each pair of blocks is compared as a whole inside a task, so that
-    only the pairs worth a closer look become rows. A pair at the wanted similarity fails by chance once in 300,000.
+    only the pairs worth a closer look become rows, each from the first band that they share. A pair at the wanted similarity fails by chance once in 300,000.
     """
     needed = REGISTERS * least - 4.5 * (REGISTERS * least * (1 - least)) ** 0.5
     blocks = bands.select("band", F.ceil(F.col("outside") / BLOCK).alias("rows"), F.ceil(F.col("size") / BLOCK).alias("columns"))
@@ -135,9 +138,12 @@ def plausible_pairs(outside: DataFrame, others: DataFrame, bands: DataFrame, lea
         ids, sizes, parts = (table[name].to_numpy() for name in ("doc_id", "n_shingles", "component"))
         registers = np.frombuffer(b"".join(table["short"].to_pylist()), np.uint8).reshape(-1, REGISTERS)
         left, right, found = np.flatnonzero(flags), np.flatnonzero(~flags), []
+        band = table["band"][0].as_py() % BANDS
         for row in left:
             fits = right[(parts[right] != parts[row]) & (np.minimum(sizes[right], sizes[row]) >= least * np.maximum(sizes[right], sizes[row]) - 1e-9)]
-            near = fits[(registers[fits] == registers[row]).sum(axis=1) >= needed]
+            equal = registers[fits] == registers[row]
+            equal = equal & (equal.reshape(-1, BANDS, BAND).all(axis=2).argmax(axis=1) == band)[:, None]
+            near = fits[equal.sum(axis=1) >= needed]
             found.append(np.stack([np.full(len(near), ids[row]), ids[near]], axis=1))
         pairs = np.concatenate(found) if found else np.zeros((0, 2), np.int64)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})

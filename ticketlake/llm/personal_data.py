@@ -41,7 +41,7 @@ NEAR = 40
 TAIL = 7
 ROUNDS, DAMPING = 12, 0.3
 #: Weight of the prior in the potentials, in rows, and the probability from which a span is added.
-PRIOR, SURE = 2.0, 0.6
+PRIOR, SURE = 2.0, 0.5
 #: Share of the mentions left by the patterns that are personal data nevertheless.
 MISSED = 0.05
 
@@ -155,13 +155,13 @@ def read_mentions(texts: Texts) -> tuple[Mentions, list[list[tuple[int, int, int
 
 
 def fit_field(docs: DataFrame) -> Field:
-    """Count shapes, and pairs along edges, over all documents."""
+    """Count shapes, and pairs of sure mentions along edges, over all documents."""
 
     def work(_: pa.RecordBatch, texts: Texts) -> dict[str, object]:
         mentions, _ = read_mentions(texts)
         label = [OTHER if x < 0 else x for x in mentions.label]
         rows = [("shape " + shape, kind, 0) for shape, kind in zip(mentions.shape, label, strict=True)]
-        rows += [(what, label[a], label[b]) for what, edges in (("chain", mentions.chain), ("skip", mentions.skip)) for a, b in edges]
+        rows += [(what, label[a], label[b]) for what, edges in (("chain", mentions.chain), ("skip", mentions.skip)) for a, b in edges if mentions.label[a] >= 0 <= mentions.label[b]]
         return dict(zip(("what", "a", "b"), (list(column) for column in zip(*rows, strict=True)), strict=True)) if rows else {
             "what": pa.array([], pa.string()), "a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())
         }
@@ -186,7 +186,7 @@ def fit_field(docs: DataFrame) -> Field:
         share = seen.sum(axis=0) / seen.sum()
         return np.log(seen / seen.sum() / np.outer(share, share))
 
-    return Field({shape: potential(seen) for shape, seen in shapes.items()}, potential(np.zeros(LABELS)), pair_potential(edges["chain"], 0.0), pair_potential(edges["skip"], 20.0))
+    return Field({shape: potential(seen) for shape, seen in shapes.items()}, potential(np.zeros(LABELS)), pair_potential(edges["chain"], 0.0), pair_potential(edges["skip"], 100.0))
 
 
 def all_spans(field_: Field, texts: Texts) -> list[list[tuple[int, int, int, bool]]]:
