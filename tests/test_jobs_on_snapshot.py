@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
@@ -139,9 +140,13 @@ def test_clusters_use_every_id(spark, small_dir):
     assert {r.cluster for r in rows} == set(range(8))
 
 
-def test_encryption_round_trip_and_wrong_key(spark, small_dir):
-    key, other = bytes(range(32)), bytes(range(1, 33))
-    enc = load_jobs.encrypt_sensitive_columns(spark, small_dir, key=key)
+def test_encryption_round_trip_and_wrong_key(spark, small_dir, tmp_path):
+    # Keys made up for the test.
+    secret = bytes(range(32)).hex()
+    for name, text in (("right", secret), ("other", bytes(range(1, 33)).hex()), ("short", "abcd")):
+        (tmp_path / name).write_text(text)
+    key, other = (crypto.key_from_file(spark, str(tmp_path / name)) for name in ("right", "other"))
+    enc = load_jobs.encrypt_sensitive_columns(spark, small_dir, str(tmp_path / "right"))
     feed = model(spark, small_dir).tables.ticket_feed.dropDuplicates(["delivery_id"])
     joined = enc.join(feed, "delivery_id").select(
         "from_email", crypto.decrypt_column(F.col("from_email_enc"), key).alias("back"),
@@ -151,7 +156,10 @@ def test_encryption_round_trip_and_wrong_key(spark, small_dir):
     assert all(r.wrong is None for r in joined)
     assert "from_email" not in enc.columns
     plan = enc._jdf.queryExecution().toString()
-    assert key.hex() not in plan
+    assert secret not in plan.lower()
+    assert not any(secret in str(value).lower() for value in spark.conf.getAll.values())
+    with pytest.raises(Exception, match="64 hex characters"):
+        load_jobs.encrypt_sensitive_columns(spark, small_dir, str(tmp_path / "short")).collect()
 
 
 def test_report_plans_push_filters_and_avoid_cartesian_products(spark, small_dir):

@@ -19,7 +19,9 @@ CREATED_FORMATS = [
     ("^\\d{2}/\\d{2}/\\d{4} \\d{2}:\\d{2}$", "dd/MM/yyyy HH:mm"),
     ("^\\d{4}-\\d{2}-\\d{2}T\\d{2}:\\d{2}:\\d{2}Z$", "yyyy-MM-dd'T'HH:mm:ss'Z'"),
 ]
-EPOCH_SHAPE = "^\\d{1,12}$"
+EPOCH_SHAPE = "^\\d+$"
+#: The last second that a timestamp can hold.
+LAST_SECOND = 9223372036854
 
 
 def strip_ws(c: Column) -> Column:
@@ -34,9 +36,8 @@ def parse_created_text(c: Column) -> Column:
     goes through ``try_to_timestamp``.
     """
     s = strip_ws(c)
-    parsed = F.when(
-        s.rlike(EPOCH_SHAPE), F.timestamp_seconds(s.cast("bigint"))
-    )
+    seconds = F.when(s.rlike(EPOCH_SHAPE), s.try_cast("bigint"))
+    parsed = F.when(seconds <= LAST_SECOND, F.timestamp_seconds(seconds))
     for shape, pattern in reversed(CREATED_FORMATS):
         parsed = F.when(s.rlike(shape), F.try_to_timestamp(s, F.lit(pattern))).otherwise(parsed)
     return parsed

@@ -1,57 +1,36 @@
 """Column encryption at rest with Spark's built-in AES-256-GCM.
 
 Each value is encrypted with a random IV, so equal plaintexts give different
-ciphertexts. The key enters the plan as a hex literal; its hex form is added
-to the session's redaction pattern, so explain output and logged plans show
-it masked. Decryption with ``try_aes_decrypt`` returns NULL under a wrong key.
+ciphertexts. The key stays in a protected file; plans refer to it by a scalar
+subquery that reads the file at run time, so neither plans nor settings nor
+the event log hold the key. Under a wrong key decryption gives NULL.
 """
 
 from __future__ import annotations
 
-import os
-import re
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-KEY_ENV = "TICKETLAKE_COLUMN_KEY"
-REDACTION_CONF = "spark.sql.redaction.string.regex"
-
-
-def resolve_key(spark: SparkSession, key: bytes | None = None) -> bytes:
-    """The 32-byte key: given, from the environment (hex), or fresh for this run."""
-    if key is None:
-        hex_key = os.environ.get(KEY_ENV)
-        key = bytes.fromhex(hex_key) if hex_key else os.urandom(32)
-    if len(key) != 32:
-        raise ValueError("AES-256 needs a 32-byte key")
-    redact(spark, key)
-    return key
-
-
-def redact(spark: SparkSession, key: bytes) -> None:
-    """Mask the key's hex form (either case) wherever Spark prints plans."""
-    hex_key = key.hex()
-    current = spark.conf.get(REDACTION_CONF, None)
-    pattern = f"(?i){re.escape(hex_key)}"
-    spark.conf.set(REDACTION_CONF, f"{current}|{pattern}" if current else pattern)
+KEY_SHAPE = "^[0-9A-Fa-f]{64}$"
 
 
-def key_column(key: bytes) -> Column:
-    return F.unhex(F.lit(key.hex()))
+def key_from_file(spark: SparkSession, path: str) -> Column:
+    """The 32-byte key that a file holds as 64 hex characters; anything else raises an error."""
+    written = F.trim(F.max("value"))
+    checked = F.when(written.rlike(KEY_SHAPE), F.unhex(written)).otherwise(F.raise_error(F.lit("the key file must hold 64 hex characters")).cast("binary"))
+    return spark.read.text(path, wholetext=False).agg(checked.alias("key")).scalar()
 
 
-def encrypt_columns(df: DataFrame, cols: list[str], key: bytes) -> DataFrame:
+def encrypt_columns(df: DataFrame, cols: list[str], key: Column) -> DataFrame:
     """Add ``<col>_enc`` (AES-256-GCM of the UTF-8 bytes) and drop the plain columns."""
-    k = key_column(key)
     out = df
     for c in cols:
         out = out.withColumn(
-            f"{c}_enc", F.when(F.col(c).isNotNull(), F.aes_encrypt(F.encode(F.col(c), "UTF-8"), k, F.lit("GCM")))
+            f"{c}_enc", F.when(F.col(c).isNotNull(), F.aes_encrypt(F.encode(F.col(c), "UTF-8"), key, F.lit("GCM")))
         )
     return out.drop(*cols)
 
 
-def decrypt_column(c: Column, key: bytes) -> Column:
+def decrypt_column(c: Column, key: Column) -> Column:
     """Plain text of an encrypted column; NULL where the key does not fit."""
-    return F.decode(F.try_aes_decrypt(c, key_column(key), F.lit("GCM")), "UTF-8")
+    return F.decode(F.try_aes_decrypt(c, key, F.lit("GCM")), "UTF-8")

@@ -39,9 +39,13 @@ def latest_delivery(feed: DataFrame) -> DataFrame:
 
 
 def valid_json_object(c) -> F.Column:
-    """True when the text is one complete JSON object."""
-    stripped = collapse_ws(c)
-    return F.json_object_keys(c).isNotNull() & stripped.endswith("}")
+    """True when the text is one complete JSON object.
+
+    Parsers stop at the end of the first value. Inside both kinds of brackets, anything behind the object is an error.
+    """
+    in_list, in_object = F.concat(F.lit("["), c, F.lit("]")), F.concat(F.lit('{"x":'), c, F.lit("}"))
+    whole = F.try_parse_json(in_list).isNotNull() & F.try_parse_json(in_object).isNotNull()
+    return F.json_object_keys(c).isNotNull() & whole & (F.json_array_length(in_list) == 1)
 
 
 def quarantine_reason(df: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlake.session import shared_dir
+from ticketlake.session import shared_dir, stored_names
 
 TEXT_WRITE_OPTIONS = {"compression": "zstd"}
 
@@ -63,7 +63,7 @@ class Warehouse:
     def current(self) -> dict[str, str]:
         """Current path of every published table (the catalog is one row per publish)."""
         path = self._catalog_path()
-        if not os.path.isdir(path):
+        if not stored_names(self.spark, path):
             return {}
         latest = self.spark.read.parquet(path).groupBy("table_name").agg(
             F.max_by("path", F.struct("published_at", "run_id")).alias("path")

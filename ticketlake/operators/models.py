@@ -82,9 +82,10 @@ def compare_candidates(train: DataFrame, valid: DataFrame) -> tuple[list[tuple[s
     The feature stages are fitted once on the training rows and shared.
     """
     indexer = StringIndexer(inputCol="label", outputCol="label_index", handleInvalid="skip").fit(train)
+    unseen_kept = indexer.copy({indexer.handleInvalid: "keep"})  # labels missing in training count as errors
     feats = feature_pipeline().fit(with_tokens(train))
     train_f = feats.transform(indexer.transform(with_tokens(train))).select("features", "label_index").cache()
-    valid_f = feats.transform(indexer.transform(with_tokens(valid))).select("features", "label_index").cache()
+    valid_f = feats.transform(unseen_kept.transform(with_tokens(valid))).select("features", "label_index").cache()
     evaluator = MulticlassClassificationEvaluator(labelCol="label_index", metricName="weightedFMeasure")
     scores, models = [], {}
     for name in CANDIDATES:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ticketlake.operators import models, text
 from ticketlake.operators.lifecycle import interaction_metrics
 from ticketlake.plans.common import model
-from ticketlake.session import shared_dir
+from ticketlake.session import shared_dir, stored_names
 
 CATEGORY_MODEL = "category_classifier"
 CATEGORY_LOGISTIC = "category_logistic"
@@ -55,9 +55,7 @@ def train_category_classifiers(spark: SparkSession, raw_dir: str) -> DataFrame:
 def latest_model_path(spark: SparkSession, name: str = CATEGORY_MODEL) -> str | None:
     """Newest saved version of a model, if any."""
     root = os.path.join(model_root(spark), name)
-    if not os.path.isdir(root):
-        return None
-    versions = sorted(v for v in os.listdir(root) if v.startswith("v"))
+    versions = sorted(v for v in stored_names(spark, root) if v.startswith("v"))
     return os.path.join(root, versions[-1]) if versions else None
 
 

@@ -78,8 +78,8 @@ def build_pro_warehouse(spark: SparkSession, raw_dir: str, as_of: str = DEFAULT_
 BASIC_PRIORITY = {"Critical": 3, "High": 3, "Medium": 2, "Low": 1, "Very Low": 1}
 BASIC_STATUS = {"New": "Abierto", "In Progress": "Abierto", "Resolved": "Cerrado", "Closed": "Cerrado",
                 "Cancelled": "Cerrado"}
-# Medium tier: four priorities listed Low first (Critical is 4) and Open/Closed statuses.
-MEDIUM_PRIORITY = {1: "Low", 2: "Medium", 3: "Critical"}
+# Medium tier: priorities Low to Critical; the top level of Basic is High there and Open/Closed statuses.
+MEDIUM_PRIORITY = {1: "Low", 2: "Medium", 3: "High"}
 MEDIUM_STATUS = {"Abierto": "Open", "Cerrado": "Closed"}
 
 

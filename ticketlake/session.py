@@ -78,6 +78,13 @@ def shared_dir(spark: SparkSession) -> str:
     return local
 
 
+def stored_names(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder of any file system that Spark can reach; none if the folder does not exist."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [entry.getPath().getName() for entry in system.listStatus(folder)] if system.exists(folder) else []
+
+
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the shared folder for one run's outputs."""
     path = os.path.join(shared_dir(spark), purpose, f"run-{uuid.uuid4().hex[:12]}")

@@ -21,6 +21,7 @@ from ticketlake.operators.loading import rewrite_partitions
 from ticketlake.operators.models import classify_with_review
 from ticketlake.schemas import RAW_SCHEMAS
 from ticketlake.streaming.sinks import BucketedTable
+from ticketlake.session import stored_names
 
 INGEST_COLUMNS = ["ticket_id", "delivery_id", "source", "received_at", "subject", "priority_text", "category_text"]
 
@@ -102,7 +103,7 @@ def start_dashboard(feed: DataFrame, root: str, checkpoint: str, lateness_hours:
         dates = [r[0] for r in rows.select("window_date").distinct().collect()]
         if not dates:
             return
-        if os.path.isdir(seen_path):
+        if stored_names(spark, seen_path):
             known = spark.read.parquet(seen_path).filter(F.col("window_date").isin(dates)).select("delivery_id")
             rows = rows.join(known, "delivery_id", "left_anti")
         rows = rows.checkpoint(eager=True)
@@ -114,12 +115,12 @@ def start_dashboard(feed: DataFrame, root: str, checkpoint: str, lateness_hours:
             F.count_distinct(F.when(F.col("is_alert"), F.col("ticket_id"))).alias("alerts"),
         ).withColumn("window_end", F.col("window_start") + F.expr("INTERVAL 1 HOUR"))
         rewrite_partitions(dash_path, counts, "window_date")
-        newest = rows.agg(F.max("received_at")).collect()[0][0]
+        newest = spark.read.parquet(seen_path).agg(F.max("received_at")).collect()[0][0]
         if newest is None:
             return
         cutoff = F.lit(newest) - F.expr(f"INTERVAL {lateness_hours} HOURS")
         final = spark.read.parquet(dash_path).filter(F.col("window_end") <= cutoff)
-        if os.path.isdir(final_path):
+        if stored_names(spark, final_path):
             final = final.join(spark.read.parquet(final_path).select("window_start", "source"),
                                ["window_start", "source"], "left_anti")
         final.checkpoint(eager=True).write.mode("append").parquet(final_path)

@@ -8,12 +8,12 @@ the table unchanged, and the cost of a batch follows the batch, not the table.
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticketlake.operators.loading import rewrite_partitions
+from ticketlake.session import stored_names
 
 BUCKET = "_bucket"
 
@@ -28,7 +28,7 @@ class BucketedTable:
         return df.withColumn(BUCKET, F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int"))
 
     def exists(self) -> bool:
-        return os.path.isdir(self.path) and any(n.startswith(BUCKET) for n in os.listdir(self.path))
+        return any(name.startswith(BUCKET) for name in stored_names(self.spark, self.path))
 
     def _stored(self, touched: list[int]) -> DataFrame | None:
         if not self.exists():
