@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticketlake.functions.text import key_text
+from ticketlake.functions.timefmt import strip_ws
 from ticketlake.operators.vocab import lexicon_kind
 from ticketlake.session import shared_dir
 
@@ -367,21 +368,19 @@ def upsert_customers(dim: DataFrame | None, submitters: DataFrame, as_of: str |
     return created if known is None else known.unionByName(created)
 
 
+LOCATION_FIELDS = ("country", "region", "time_zone", "continent")
+
+
 def enrich_location(df: DataFrame, locations: DataFrame, city_col: str = "city") -> DataFrame:
-    """Add country, region, time zone and continent by city (trimmed, case-blind).
+    """Add country, region, time zone and continent by city, up to case and padding.
 
-    ``locations`` has city, country, region, time_zone, continent; a city
-    listed twice keeps its first row by country so the join never multiplies.
+    Where several locations share a city name, a field is filled only if all of them agree on it; ``n_locations``
+    tells how many there are (0 for unlisted cities).
     """
-    loc = locations.groupBy(F.lower(F.trim(F.col("city"))).alias("_city")).agg(
-        F.min_by(F.struct("country", "region", "time_zone", "continent"), F.col("country")).alias("_l")
-    )
-    out = df.join(F.broadcast(loc), F.lower(F.trim(df[city_col])) == F.col("_city"), "left")
+    city = lambda c: F.lower(strip_ws(F.col(c)))
+    agreed = lambda c: F.when((F.count(c) == F.count("*")) & (F.min(c) == F.max(c)), F.min(c)).alias(f"_{c}")
+    known = locations.groupBy(city("city").alias("_city")).agg(*map(agreed, LOCATION_FIELDS), F.count("*").alias("_n"))
+    out = df.withColumn("_own_city", city(city_col)).join(known, F.col("_own_city") == F.col("_city"), "left")
     return out.select(
-        *df.columns,
-        F.col("_l.country").alias("country"),
-        F.col("_l.region").alias("region"),
-        F.col("_l.time_zone").alias("time_zone"),
-        F.col("_l.continent").alias("continent"),
+        *df.columns, *(F.col(f"_{c}").alias(c) for c in LOCATION_FIELDS), F.coalesce("_n", F.lit(0)).alias("n_locations")
     )
-

@@ -148,9 +148,11 @@ def current_state(feed: DataFrame, updates: DataFrame, lexicon: DataFrame) -> Da
 def state_from_events(updates: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Current state from status events alone, for every ticket with an update.
 
-    ``created_at`` is the earliest New event, NULL without one.
+    ``created_at`` is the earliest New event, NULL without one. Tickets with
+    unknown status spellings only are New.
     """
-    summary = event_summary(updates, lexicon)
+    tickets = updates.select("ticket_id").distinct()
+    summary = tickets.join(event_summary(updates, lexicon), "ticket_id", "left")
     return summary.select(*state_columns(F.col("first_new_at")))
 
 

@@ -131,20 +131,11 @@ def refresh_customer_counters(spark: SparkSession, raw_dir: str) -> DataFrame:
     )
 
 
-def enrich_location(spark: SparkSession, raw_dir: str, locations: DataFrame | None = None) -> DataFrame:
-    """Customers and agent teams by city with country, region, zone and continent.
-
-    ``locations`` is a location reference table (city, country, region,
-    time_zone, continent); without one, the cities are listed with NULL
-    attributes so the gap is visible.
-    """
-    m = model(spark, raw_dir)
-    cities = (
-        current_users(m.tables.portal_users).select(F.lit("customer").alias("kind"), F.col("user_id").alias("member"), "city")
-        .unionByName(m.tables.agents.select(F.lit("agent").alias("kind"), F.col("agent_code").alias("member"), "city"))
+def enrich_location(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Customers and agents, with their teams, by city with country, region, time zone and continent."""
+    tables = model(spark, raw_dir).tables
+    customers = current_users(tables.portal_users).select(
+        F.lit("customer").alias("kind"), F.col("user_id").alias("member"), F.lit(None).cast("string").alias("team"), "city"
     )
-    if locations is None:
-        locations = spark.createDataFrame(
-            [], "city string, country string, region string, time_zone string, continent string"
-        )
-    return dims.enrich_location(cities, locations)
+    agents = tables.agents.select(F.lit("agent").alias("kind"), F.col("agent_code").alias("member"), "team", "city")
+    return dims.enrich_location(customers.unionByName(agents), tables.locations)

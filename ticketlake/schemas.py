@@ -77,6 +77,14 @@ RAW_SCHEMAS: dict[str, StructType] = {
     "lexicon": _schema(
         ("term", S), ("kind", S), ("lang", S), ("label", S), ("weight", DoubleType()),
     ),
+    "ticket_patches": _schema(
+        ("patch_id", L), ("ticket_id", L), ("received_at", TS), ("set_fields", ArrayType(S)),
+        ("title", S), ("description", S), ("priority", S), ("status", S),
+    ),
+    "locations": _schema(
+        ("location_key", L), ("city", S), ("region", S), ("country", S),
+        ("country_code", S), ("continent", S), ("time_zone", S),
+    ),
     "holidays": _schema(
         ("holiday_date", DateType()), ("holiday_name", S), ("calendar_code", S),
     ),
@@ -85,7 +93,7 @@ RAW_SCHEMAS: dict[str, StructType] = {
 # Reference tables whose size is fixed by their meaning (vocabularies,
 # policies, calendars, catalogues): safe to broadcast at any data volume.
 REFERENCE_TABLES = frozenset(
-    {"category_tree", "product_catalog", "sla_policies", "lexicon", "holidays"}
+    {"category_tree", "product_catalog", "sla_policies", "lexicon", "holidays", "locations"}
 )
 
 # Canonical priorities, most urgent first, with their levels.

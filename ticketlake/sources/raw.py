@@ -91,3 +91,11 @@ class RawTables:
     @cached_property
     def holidays(self) -> DataFrame:
         return self.table("holidays")
+
+    @cached_property
+    def ticket_patches(self) -> DataFrame:
+        return self.table("ticket_patches")
+
+    @cached_property
+    def locations(self) -> DataFrame:
+        return self.table("locations")
