@@ -158,6 +158,25 @@ def test_scd2_versions_and_incremental_equals_full(spark):
     assert len(set(keys)) == len(keys) and min(keys) > 0
 
 
+def test_scd2_late_changes_take_their_place(spark):
+    rows = [("U1", "a@x", segment, "Rome", "Co", "A", "B", T(2025, 1, day))
+            for segment, day in [("Free", 1), ("Gold", 5), ("Free", 8), ("Premium", 3), ("Free", 7), ("Gold", 5)]]
+    other = [("U2", "b@x", "Free", None, None, "C", "D", T(2025, 1, 1))]
+    tracked = ["email", "segment", "city", "company"]
+    first = dims.apply_scd2(None, _users(spark, rows[:3] + other), "user_id", tracked, "updated_at").checkpoint()
+    merged = dims.apply_scd2(first, _users(spark, rows[3:]), "user_id", tracked, "updated_at").collect()
+    assert sorted((r.user_id, r.version, r.segment, r.valid_from, r.valid_to, r.is_current) for r in merged) == [
+        ("U1", 1, "Free", T(2025, 1, 1), T(2025, 1, 3), False),
+        ("U1", 2, "Premium", T(2025, 1, 3), T(2025, 1, 5), False),
+        ("U1", 3, "Gold", T(2025, 1, 5), T(2025, 1, 7), False),
+        ("U1", 4, "Free", T(2025, 1, 7), None, True),
+        ("U2", 1, "Free", T(2025, 1, 1), None, True),
+    ]
+    before = {(r.user_id, r.segment, r.is_current): r.customer_key for r in first.collect()}
+    after = {(r.user_id, r.segment, r.is_current): r.customer_key for r in merged}
+    assert len(set(after.values())) == 5 and before.items() <= after.items()
+
+
 def test_join_as_of_boundary_belongs_to_next_version(spark):
     versions = spark.createDataFrame(
         [("U1", 1, T(2025, 1, 1), T(2025, 1, 3)), ("U1", 2, T(2025, 1, 3), None)],

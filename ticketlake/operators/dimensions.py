@@ -230,68 +230,43 @@ def apply_scd2(
 ) -> DataFrame:
     """Type-2 merge of ``changes`` into a versioned dimension.
 
-    New business key: insert version 1. Unchanged tracked values: skip.
-    Changed: close the current row at the change time and add the next
-    version. Closed history rows pass through untouched. ``dim`` may be None
-    for an initial load. Rows of one key are ordered by ``ts``.
+    The versions of every key with changes are rebuilt in ``ts`` order, so a
+    late change takes its place among the stored versions. Changes that leave
+    the tracked values as they were, and changes at the start of a stored
+    version, add nothing. Stored versions keep their surrogate key; other keys
+    pass through untouched. ``dim`` may be None for an initial load. Changes
+    skipped in earlier loads are not stored, so they cannot end a late version.
     """
-    change_cols = [c for c in changes.columns]
-    incoming = changes.dropDuplicates([key, ts]).withColumn("_old", F.lit(False))
-    if dim is None:
-        history = None
-        current = None
-        base_key = 0
-    else:
-        history = dim.filter(~F.col("is_current"))
-        current = dim.filter(F.col("is_current"))
+    change_cols = changes.columns
+    chain = changes.dropDuplicates([key, ts]).withColumn("_key", F.lit(None).cast("bigint"))
+    untouched, base_key = None, 0
+    if dim is not None:
         base_key = max_key(dim, surrogate)
-    if current is not None:
-        cur = current.select(
-            *[F.col(c) for c in change_cols if c != ts],
-            F.col("valid_from").alias(ts),
-            F.lit(True).alias("_old"),
-            F.col(surrogate).alias("_key"),
-            F.col("version").alias("_version"),
-        )
-        # Only changes after the current row's start can extend the chain.
-        starts = current.select(F.col(key).alias("_k"), F.col("valid_from").alias("_vf"))
-        later = incoming.join(starts, incoming[key] == starts["_k"], "left").filter(
-            F.col("_vf").isNull() | (F.col(ts) > F.col("_vf"))
-        ).drop("_k", "_vf")
-        union = cur.unionByName(
-            later.withColumn("_key", F.lit(None).cast("bigint")).withColumn(
-                "_version", F.lit(None).cast("int")
-            )
-        )
-    else:
-        union = incoming.withColumn("_key", F.lit(None).cast("bigint")).withColumn(
-            "_version", F.lit(None).cast("int")
-        )
-    w = Window.partitionBy(key).orderBy(F.col(ts), F.col("_old").desc())
-    flagged = union.withColumn("_same", _null_safe_same(tracked, w) & F.lag(key).over(w).isNotNull())
-    kept = flagged.filter(~F.col("_same") | F.col("_old"))
-    wk = Window.partitionBy(key).orderBy(F.col(ts), F.col("_old").desc())
-    first_version = F.first("_version", ignorenulls=True).over(
-        Window.partitionBy(key).orderBy(F.col(ts), F.col("_old").desc())
-        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    )
+        touched = changes.select(F.col(key).alias("_k")).distinct()
+        untouched = dim.join(touched, F.col(key).eqNullSafe(F.col("_k")), "left_anti")
+        stored = dim.join(touched, F.col(key).eqNullSafe(F.col("_k")), "left_semi")
+        chain = chain.unionByName(stored.select(
+            *[F.col(c) for c in change_cols if c != ts], F.col("valid_from").alias(ts), F.col(surrogate).alias("_key")
+        ))
+    w = Window.partitionBy(key).orderBy(F.col(ts), F.col("_key").desc_nulls_last())
+    follows = F.lag(F.lit(True)).over(w).isNotNull()
+    chain = chain.withColumn("_repeat", follows & F.lag(ts).over(w).eqNullSafe(F.col(ts))).filter(~F.col("_repeat"))
+    starts = chain.withColumn("_starts", ~(follows & _null_safe_same(tracked, w)))
+    runs = starts.withColumn("_run", F.sum(F.col("_starts").cast("int")).over(w))
+    # A late change can begin a stored version earlier; the version then keeps its key.
+    runs = runs.withColumn("_key", F.max("_key").over(Window.partitionBy(key, "_run")))
     versioned = (
-        kept.withColumn("valid_from", F.col(ts))
-        .withColumn("valid_to", F.lead(ts).over(wk))
+        runs.filter("_starts")
+        .withColumn("valid_from", F.col(ts))
+        .withColumn("valid_to", F.lead(ts).over(Window.partitionBy(key).orderBy("_run")))
         .withColumn("is_current", F.col("valid_to").isNull())
-        .withColumn(
-            "version",
-            (F.coalesce(first_version, F.lit(1)) - 1 + F.row_number().over(wk)).cast("int"),
-        )
+        .withColumn("version", F.col("_run").cast("int"))
     )
-    fresh = versioned.filter(F.col("_key").isNull())
-    keyed_fresh = assign_keys(fresh, [key, "version"], surrogate, start=base_key + 1)
+    fresh = assign_keys(versioned.filter(F.col("_key").isNull()), [key, "version"], surrogate, start=base_key + 1)
     old = versioned.filter(F.col("_key").isNotNull()).withColumn(surrogate, F.col("_key"))
     cols = [surrogate] + [c for c in change_cols if c != ts] + ["valid_from", "valid_to", "is_current", "version"]
-    result = old.select(*cols).unionByName(keyed_fresh.select(*cols))
-    if history is not None:
-        result = history.select(*cols).unionByName(result)
-    return result
+    result = old.select(*cols).unionByName(fresh.select(*cols))
+    return result if untouched is None else untouched.select(*cols).unionByName(result)
 
 
 def join_as_of(
