@@ -105,6 +105,20 @@ def test_large_bands_keep_all_their_links(spark, monkeypatch):
     assert sorted(near_duplicates.group_near_duplicates(rows, least=0.88).collect()) == wanted
 
 
+def test_copies_linked_only_through_their_original_stay_in_its_group(spark):
+    rng = random.Random(9)
+    base = [f"w{n}" for n in range(200)]
+    texts = []
+    for n in range(1500):
+        copy = list(base)
+        for at in rng.sample(range(5, 195, 6), 4):
+            copy[at] = f"edit{n}x{at}"
+        texts.append(" ".join(copy))
+    texts.append(" ".join(base))
+    grouped = near_duplicates.group_near_duplicates(frame(spark, texts).where("doc_id is not null"))
+    assert grouped.where("component_id != 0").count() == 0
+
+
 def test_toxic_terms_are_learnt_and_located(spark, odd_texts):
     rng = random.Random(5)
     texts = [f"{sentence(rng, 30)} {'Vile, ' * (n % 4 == 0)}{sentence(rng, 10)}" for n in range(160)]

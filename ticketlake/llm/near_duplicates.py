@@ -59,10 +59,10 @@ def shingle_sets(texts: Texts, length: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def sketch_documents(docs: DataFrame, length: int) -> DataFrame:
-    """Per row: doc_id, n_shingles, set_key (a digest of the set), bands and short.
+    """Per row: doc_id, n_shingles, set_key (a digest of the set), bands and registers.
 
     `bands` holds a hash of each band's registers, which leaves the number of the band when divided by `BANDS`.
-    `short` holds the low byte of every register.
+    `registers` holds the 16-bit registers that the bands are made of.
     """
 
     def work(batch: pa.RecordBatch, texts: Texts) -> dict[str, object]:
@@ -75,9 +75,9 @@ def sketch_documents(docs: DataFrame, length: int) -> DataFrame:
         bands = bands - bands % np.uint64(BANDS) + np.arange(BANDS, dtype=np.uint64)
         keys = [hashlib.blake2b(elements[a:b].tobytes(), digest_size=16).digest() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
         lists = pa.ListArray.from_arrays(np.arange(len(texts) + 1, dtype=np.int32) * bands.shape[1], pa.array(bands.reshape(-1).view(np.int64)))
-        return {"doc_id": batch.column("doc_id"), "n_shingles": np.diff(bounds), "set_key": pa.array(keys, pa.binary()), "bands": lists, "short": [row.tobytes() for row in sketches.astype(np.uint8)]}
+        return {"doc_id": batch.column("doc_id"), "n_shingles": np.diff(bounds), "set_key": pa.array(keys, pa.binary()), "bands": lists, "registers": [row.tobytes() for row in sketches]}
 
-    return map_texts(docs.select(F.col("doc_id").cast("long"), "text"), work, "doc_id long, n_shingles long, set_key binary, bands array<long>, short binary")
+    return map_texts(docs.select(F.col("doc_id").cast("long"), "text"), work, "doc_id long, n_shingles long, set_key binary, bands array<long>, registers binary")
 
 
 def linked(pairs: DataFrame, docs: DataFrame, length: int, least: float, estimate: bool = True) -> DataFrame:
@@ -119,10 +119,12 @@ def linked(pairs: DataFrame, docs: DataFrame, length: int, least: float, estimat
 
 
 def plausible_pairs(outside: DataFrame, others: DataFrame, bands: DataFrame, least: float) -> DataFrame:
-    """Pairs (a, b) across the components of large bands whose short registers agree often enough.
+    """Pairs (a, b) across the components of large bands whose registers agree often enough.
 
     Both sides of a band are dealt into blocks, and each pair of blocks is compared as a whole inside a task, so that
-    only the pairs worth a closer look become rows, each from the first band that they share. A pair at the wanted similarity fails by chance once in 300,000.
+    only the pairs worth a closer look become rows, each from the first band that they share. That band is found from
+    whole registers, as parts of them may agree in a band where the pair never meets. A pair at the wanted similarity
+    fails by chance once in 300,000.
     """
     needed = REGISTERS * least - 4.5 * (REGISTERS * least * (1 - least)) ** 0.5
     blocks = bands.select("band", F.ceil(F.col("outside") / BLOCK).alias("rows"), F.ceil(F.col("size") / BLOCK).alias("columns"))
@@ -130,13 +132,13 @@ def plausible_pairs(outside: DataFrame, others: DataFrame, bands: DataFrame, lea
     def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
         return side.join(blocks, "band").select(
             "band", F.pmod(F.xxhash64("doc_id"), F.col(own)).alias(own), F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)).alias(other),
-            F.lit(own == "rows").alias("out"), "doc_id", "n_shingles", "component", "short",
+            F.lit(own == "rows").alias("out"), "doc_id", "n_shingles", "component", "registers",
         )
 
     def compare(table: pa.Table) -> pa.Table:
         flags = table["out"].to_numpy()
         ids, sizes, parts = (table[name].to_numpy() for name in ("doc_id", "n_shingles", "component"))
-        registers = np.frombuffer(b"".join(table["short"].to_pylist()), np.uint8).reshape(-1, REGISTERS)
+        registers = np.frombuffer(b"".join(table["registers"].to_pylist()), np.uint16).reshape(-1, REGISTERS)
         left, right, found = np.flatnonzero(flags), np.flatnonzero(~flags), []
         band = table["band"][0].as_py() % BANDS
         for row in left:
@@ -179,7 +181,7 @@ def group_near_duplicates(docs: DataFrame, length: int = SHINGLE, least: float =
     small = placed.where("not large")
     others = small.select("band", F.col("doc_id").alias("b"), F.col("n_shingles").alias("size_b"), F.col("component").alias("part_b"))
     near = small.where("component != top").join(others, "band").where("component != part_b").where(close_in_size("n_shingles", "size_b", least)).select(F.col("doc_id").alias("a"), "b")
-    large = placed.where("large").join(sketches.where("doc_id is not null").select("doc_id", "short").dropDuplicates(["doc_id"]), "doc_id")
+    large = placed.where("large").join(sketches.where("doc_id is not null").select("doc_id", "registers").dropDuplicates(["doc_id"]), "doc_id")
     far = plausible_pairs(large.where("component != top"), large, bands.where(F.col("size") > SMALL), least)
     across = near.unionByName(far).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().join(star, ["a", "b"], "left_anti")
     links = copies.unionByName(first_links).unionByName(linked(across, docs, length, least, estimate=False))
