@@ -37,6 +37,8 @@ from ticketlake.operators.text import text_of
 
 REVIEW_LABEL = "Other / Review"
 CANDIDATES = ["logistic_regression", "linear_svc", "naive_bayes"]
+#: Largest value of MLlib's size and step settings: the data set the vocabulary, and solvers stop once they converge.
+UNLIMITED = (1 << 31) - 1
 
 
 def with_tokens(df: DataFrame) -> DataFrame:
@@ -47,7 +49,7 @@ def with_tokens(df: DataFrame) -> DataFrame:
 def feature_pipeline(min_df: float = 2.0) -> Pipeline:
     """Tokens to L2-normalised TF-IDF ``features``."""
     return Pipeline(stages=[
-        CountVectorizer(inputCol="tokens", outputCol="tf", minDF=min_df, vocabSize=1 << 18),
+        CountVectorizer(inputCol="tokens", outputCol="tf", minDF=min_df, vocabSize=UNLIMITED),
         IDF(inputCol="tf", outputCol="tfidf"),
         Normalizer(inputCol="tfidf", outputCol="features", p=2.0),
     ])
@@ -56,10 +58,10 @@ def feature_pipeline(min_df: float = 2.0) -> Pipeline:
 def candidate(name: str):
     """Untrained classifier of a candidate name, reading features and label_index."""
     if name == "logistic_regression":
-        return LogisticRegression(featuresCol="features", labelCol="label_index", maxIter=30, regParam=0.001)
+        return LogisticRegression(featuresCol="features", labelCol="label_index", maxIter=UNLIMITED, regParam=0.001)
     if name == "linear_svc":
         return OneVsRest(
-            classifier=LinearSVC(featuresCol="features", labelCol="label_index", maxIter=15, regParam=0.001),
+            classifier=LinearSVC(featuresCol="features", labelCol="label_index", maxIter=UNLIMITED, regParam=0.001),
             featuresCol="features", labelCol="label_index", parallelism=8,
         )
     if name == "naive_bayes":
@@ -142,7 +144,7 @@ def escalation_pipeline(categorical: list[str], numeric: list[str]) -> Pipeline:
                             outputCols=[f"{c}_vec" for c in categorical], handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in categorical] + numeric, outputCol="features",
                                 handleInvalid="keep")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", maxIter=25, regParam=0.01)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", maxIter=UNLIMITED, regParam=0.01)
     return Pipeline(stages=[*indexers, encoder, assembler, lr])
 
 
