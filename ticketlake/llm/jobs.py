@@ -17,12 +17,15 @@ from ticketlake.llm import (
     contamination,
     language_model,
     near_duplicates,
+    periodic_runs,
     personal_data,
     quality_classifier,
     quality_rules,
+    secret_scan,
     sharding,
     toxicity,
     warc,
+    whitening,
 )
 from ticketlake.llm.tasks import fold
 
@@ -96,6 +99,32 @@ def group_document_copies(spark: SparkSession, folder: str) -> DataFrame:
     return grouped.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
+def find_document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets of every document: counts and a digest of the spans that patterns decide, and all spans."""
+    found = secret_scan.find_secrets(read(spark, folder, "documents"))
+    text = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    found = found.withColumn("sure", F.filter("spans", lambda s: s["sure"]))
+    counts = [F.expr(f"cast(size(filter(sure.kind, kind -> kind = '{kind}')) as long) n_{kind}") for kind in secret_scan.KINDS[:-1]]
+    return found.select("doc_id", *counts, F.sha2(text("sure").cast("binary"), 256).alias("base_sha256"), text("spans").alias("spans"))
+
+
+def summarise_periodic_runs(docs: DataFrame) -> DataFrame:
+    """Longest periodic run of every document, and digests of all its runs and of the text without repeats."""
+    found = periodic_runs.find_periodic_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], (-r["start"]).alias("back"), (-r["period"]).alias("short"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    found = found.withColumn("longest", longest).select("*", "longest.length", (-F.col("longest.back")).alias("start"), (-F.col("longest.short")).alias("period"))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "start", "length", "period", F.expr("1000 * length div period").alias("exponent_milli"),
+        F.sha2(F.concat_ws("", lines).cast("binary"), 256).alias("runs_sha256"), F.sha2(F.col("folded").cast("binary"), 256).alias("collapsed_sha256"),
+    )
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the 32 directions of greatest variance, each scaled to variance 1."""
+    return whitening.whiten(read(spark, folder, "embeddings"))
+
+
 def find_document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data of every document: counts and a digest of the spans that patterns decide, and all spans."""
     found = personal_data.find_personal_data(read(spark, folder, "documents"))
