@@ -22,9 +22,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ticketlake.llm.tasks import settle
+
 STEPS = 64
 COMPONENTS = 32
 PASSES = 3
@@ -35,7 +38,7 @@ def whole_vectors(column: pa.Array, steps: int, size: int | None = None) -> tupl
     """Rows of a batch that hold usable vectors, as whole steps: indices of all of them, and vectors per length."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
-    lengths = np.asarray(pa.compute.fill_null(pa.compute.list_value_length(column), 0))
+    lengths = np.asarray(pc.fill_null(pc.list_value_length(column), 0))
     values = np.asarray(column.flatten().cast(pa.float64()).to_numpy(zero_copy_only=False), dtype=np.float64)
     steps_of = np.floor(values * steps)
     good = np.abs(steps_of) < LARGEST
@@ -83,7 +86,7 @@ def find_centre(rows: DataFrame, vector: str, steps: int) -> Centre | None:
             })
 
     parts = rows.select(vector).mapInArrow(run, "size long, dimension long, count long, total long")
-    sums = parts.groupBy("size", "dimension").agg(F.sum("count").alias("count"), F.sum(F.col("total").cast("decimal(38,0)")).alias("total"))
+    sums = settle(parts.groupBy("size", "dimension").agg(F.sum("count").alias("count"), F.sum(F.col("total").cast("decimal(38,0)")).alias("total")))
     best = sums.where("dimension = 0").orderBy(F.desc("count"), F.desc("size")).limit(1).collect()
     if not best:
         return None
