@@ -1,4 +1,4 @@
-"""Text models on rows made up here: whole vocabularies and solvers that run until they converge."""
+"""Text models: every term counts, solvers run until they converge, and the best one is worth using."""
 
 from __future__ import annotations
 
@@ -8,21 +8,41 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from ticketlake.operators import models
+from ticketlake.plans import model_jobs
+from ticketlake.plans.common import model
 
 
-def test_every_term_gets_a_feature(spark):
-    terms = 270_000
-    rows = spark.range(0, terms, 1000).crossJoin(spark.range(2).select(F.col("id").alias("copy")))
-    tokens = rows.select(F.transform(F.sequence("id", F.col("id") + 999), lambda n: n.cast("string")).alias("tokens"))
-    assert len(models.feature_pipeline().getStages()[0].fit(tokens).vocabulary) == terms
+def test_every_term_counts(spark):
+    rows = spark.range(0, 270_000, 1000).select(
+        F.transform(F.sequence("id", F.col("id") + 999), lambda n: n.cast("string")).alias("tokens")
+    )
+    counted = models.feature_pipeline().getStages()[0].transform(rows).collect()
+    assert [row.hashed.values.sum() for row in counted] == [1000] * 270
 
 
 def test_solvers_stop_by_convergence(spark):
     rng = random.Random(1)
     rows = [(float(n % 3), Vectors.dense([rng.gauss(0, 1) + (n % 3) * (k == 0) for k in range(40)])) for n in range(300)]
     train = spark.createDataFrame(rows, ["label_index", "features"]).coalesce(1).cache()
-    logistic = models.candidate("logistic_regression").fit(train)
-    assert logistic.summary.totalIterations < logistic.getMaxIter()
-    for vector_machine in models.candidate("linear_svc").fit(train).models:
-        assert vector_machine.summary().totalIterations < vector_machine.getMaxIter()
-    assert models.escalation_pipeline(["source"], []).getStages()[-1].getMaxIter() == logistic.getMaxIter()
+    for name, solvers in (("logistic_regression", 1), ("linear_svc", 3)):
+        steps = models.solver_steps(models.fit_reported(models.candidate(name), train))
+        assert len(steps) == solvers
+        assert all(0 < n < models.MAX_STEPS for n in steps)
+
+
+def test_a_fit_out_of_steps_is_reported(spark, monkeypatch, caplog):
+    monkeypatch.setattr(models, "MAX_STEPS", 2)
+    rows = [(float(n % 2), Vectors.dense([n % 2 + n % 7 / 5, n % 5])) for n in range(60)]
+    models.fit_reported(models.candidate("logistic_regression"), spark.createDataFrame(rows, ["label_index", "features"]))
+    assert "did not converge" in caplog.text
+
+
+def test_the_best_classifier_beats_guessing(spark, mid_dir):
+    m = model(spark, mid_dir)
+    labelled = model_jobs.labelled_tickets(m)
+    held_out = model_jobs.is_validation(F.col("ticket_id"))
+    guess = models.baseline_f1(labelled.filter(~held_out), labelled.filter(held_out))
+    rows = model_jobs.train_category_classifiers(spark, mid_dir).collect()
+    best = [row for row in rows if row.selected]
+    assert len(rows) == 3 and len(best) == 1
+    assert best[0].weighted_f1 == max(row.weighted_f1 for row in rows) > max(guess, 0.7)

@@ -1,31 +1,39 @@
 """Text and risk models on Spark MLlib.
 
 All classifiers share one TF-IDF feature space, fitted on training rows
-only. Models are fitted and applied as distributed MLlib stages; only
-evaluation metrics reach the driver.
+only. Terms are hashed into a bounded number of features, so no vocabulary is
+kept; features that are the same in all training rows are left out, which keeps
+models of small corpora small. Solvers stop when a step improves their loss by
+less than a documented share; a fit that runs out of steps before is reported.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import os
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
     LinearSVC,
+    LinearSVCModel,
     LogisticRegression,
+    LogisticRegressionModel,
     NaiveBayes,
     OneVsRest,
+    OneVsRestModel,
 )
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
 from pyspark.ml.feature import (
     CountVectorizer,
+    HashingTF,
     IDF,
     IndexToString,
     Normalizer,
     OneHotEncoder,
     StringIndexer,
+    VarianceThresholdSelector,
     VectorAssembler,
 )
 from pyspark.ml.functions import vector_to_array
@@ -37,8 +45,16 @@ from ticketlake.operators.text import text_of
 
 REVIEW_LABEL = "Other / Review"
 CANDIDATES = ["logistic_regression", "linear_svc", "naive_bayes"]
-#: Largest value of MLlib's size and step settings: the data set the vocabulary, and solvers stop once they converge.
-UNLIMITED = (1 << 31) - 1
+#: Features that terms are hashed into. Solvers hold one weight per class and used feature.
+FEATURES = 1 << 18
+#: A solver has converged when a step improves its loss by less than this share; it may take at most `MAX_STEPS`.
+#: The hinge loss of vector machines has kinks, near which steps get ever smaller, so it stops earlier.
+TOLERANCE, HINGE_TOLERANCE = 1e-3, 1e-2
+MAX_STEPS = 500
+#: Training rows per task: each step of a solver is a job, so small data should not be spread thin.
+ROWS_PER_TASK = 20_000
+
+log = logging.getLogger(__name__)
 
 
 def with_tokens(df: DataFrame) -> DataFrame:
@@ -46,10 +62,11 @@ def with_tokens(df: DataFrame) -> DataFrame:
     return df.withColumn("tokens", letter_tokens(text_of("subject", "body")))
 
 
-def feature_pipeline(min_df: float = 2.0) -> Pipeline:
+def feature_pipeline() -> Pipeline:
     """Tokens to L2-normalised TF-IDF ``features``."""
     return Pipeline(stages=[
-        CountVectorizer(inputCol="tokens", outputCol="tf", minDF=min_df, vocabSize=UNLIMITED),
+        HashingTF(inputCol="tokens", outputCol="hashed", numFeatures=FEATURES),
+        VarianceThresholdSelector(featuresCol="hashed", outputCol="tf", varianceThreshold=0.0),
         IDF(inputCol="tf", outputCol="tfidf"),
         Normalizer(inputCol="tfidf", outputCol="features", p=2.0),
     ])
@@ -57,25 +74,50 @@ def feature_pipeline(min_df: float = 2.0) -> Pipeline:
 
 def candidate(name: str):
     """Untrained classifier of a candidate name, reading features and label_index."""
+    columns = {"featuresCol": "features", "labelCol": "label_index"}
     if name == "logistic_regression":
-        return LogisticRegression(featuresCol="features", labelCol="label_index", maxIter=UNLIMITED, regParam=0.001)
+        return LogisticRegression(maxIter=MAX_STEPS, tol=TOLERANCE, regParam=0.001, **columns)
     if name == "linear_svc":
-        return OneVsRest(
-            classifier=LinearSVC(featuresCol="features", labelCol="label_index", maxIter=UNLIMITED, regParam=0.001),
-            featuresCol="features", labelCol="label_index", parallelism=8,
-        )
+        machine = LinearSVC(maxIter=MAX_STEPS, tol=HINGE_TOLERANCE, regParam=0.001, **columns)
+        return OneVsRest(classifier=machine, parallelism=8, **columns)
     if name == "naive_bayes":
-        return NaiveBayes(featuresCol="features", labelCol="label_index", modelType="multinomial", smoothing=0.1)
+        return NaiveBayes(modelType="multinomial", smoothing=0.1, **columns)
     raise ValueError(name)
 
 
+def packed(rows: DataFrame) -> DataFrame:
+    """Keep training rows in memory, in as many partitions as their number asks for."""
+    rows = rows.cache()
+    return rows.coalesce(max(-(-rows.count() // ROWS_PER_TASK), 1))
+
+
+def solver_steps(model) -> list[int]:
+    """Steps that each solver of a fitted classifier took; a model in closed form took none."""
+    if isinstance(model, OneVsRestModel):
+        return [steps for binary in model.models for steps in solver_steps(binary)]
+    if isinstance(model, LinearSVCModel):
+        return [model.summary().totalIterations]
+    return [model.summary.totalIterations] if isinstance(model, LogisticRegressionModel) else []
+
+
+def fit_reported(classifier, train: DataFrame):
+    """Fit a classifier and report if one of its solvers ran out of steps."""
+    model = classifier.fit(train)
+    if any(steps >= MAX_STEPS for steps in solver_steps(model)):
+        log.warning("%s did not converge within %d steps", type(classifier).__name__, MAX_STEPS)
+    return model
+
+
 def fit_text_classifier(train: DataFrame, name: str = "logistic_regression") -> PipelineModel:
     """Scoring pipeline (features, classifier, label names) fitted on labelled rows."""
     indexer = StringIndexer(inputCol="label", outputCol="label_index", handleInvalid="skip").fit(train)
-    pipe = Pipeline(stages=[*feature_pipeline().getStages(), candidate(name)])
-    model = pipe.fit(indexer.transform(with_tokens(train)))
+    tokens = indexer.transform(with_tokens(train)).select("tokens", "label_index")
+    feats = feature_pipeline().fit(tokens)
+    rows = feats.transform(tokens).select("features", "label_index")
+    classifier = fit_reported(candidate(name), packed(rows))
+    rows.unpersist()
     to_name = IndexToString(inputCol="prediction", outputCol="predicted_label", labels=indexer.labels)
-    return PipelineModel(stages=[*model.stages, to_name])
+    return PipelineModel(stages=[*feats.stages, classifier, to_name])
 
 
 def compare_candidates(train: DataFrame, valid: DataFrame) -> tuple[list[tuple[str, float]], dict[str, PipelineModel]]:
@@ -86,12 +128,13 @@ def compare_candidates(train: DataFrame, valid: DataFrame) -> tuple[list[tuple[s
     indexer = StringIndexer(inputCol="label", outputCol="label_index", handleInvalid="skip").fit(train)
     unseen_kept = indexer.copy({indexer.handleInvalid: "keep"})  # labels missing in training count as errors
     feats = feature_pipeline().fit(with_tokens(train))
-    train_f = feats.transform(indexer.transform(with_tokens(train))).select("features", "label_index").cache()
+    train_f = feats.transform(indexer.transform(with_tokens(train))).select("features", "label_index")
+    packed_f = packed(train_f)
     valid_f = feats.transform(unseen_kept.transform(with_tokens(valid))).select("features", "label_index").cache()
     evaluator = MulticlassClassificationEvaluator(labelCol="label_index", metricName="weightedFMeasure")
     scores, models = [], {}
     for name in CANDIDATES:
-        clf_model = candidate(name).fit(train_f)
+        clf_model = fit_reported(candidate(name), packed_f)
         f1 = evaluator.evaluate(clf_model.transform(valid_f)) if valid_f.take(1) else 0.0
         scores.append((name, float(f1)))
         to_name = IndexToString(inputCol="prediction", outputCol="predicted_label", labels=indexer.labels)
@@ -144,7 +187,8 @@ def escalation_pipeline(categorical: list[str], numeric: list[str]) -> Pipeline:
                             outputCols=[f"{c}_vec" for c in categorical], handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in categorical] + numeric, outputCol="features",
                                 handleInvalid="keep")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", maxIter=UNLIMITED, regParam=0.01)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", maxIter=MAX_STEPS,
+                            tol=TOLERANCE, regParam=0.01)
     return Pipeline(stages=[*indexers, encoder, assembler, lr])
 
 
@@ -167,10 +211,16 @@ def cluster_texts(docs: DataFrame, k: int = 8, seed: int = 7) -> DataFrame:
     """(ticket_id, cluster) by k-means on L2-normalised TF-IDF, run to a fixed point.
 
     With tolerance 0 the iterations stop only when centres no longer move,
-    so every ticket sits with its nearest cluster mean.
+    so every ticket sits with its nearest cluster mean. Distances are exact:
+    every term has a feature of its own, and a centre holds all of them.
     """
-    feats = feature_pipeline(min_df=1.0).fit(with_tokens(docs))
-    data = feats.transform(with_tokens(docs)).select("ticket_id", "features").cache()
-    km = KMeans(k=k, seed=seed, maxIter=300, tol=0.0, featuresCol="features", predictionCol="cluster")
-    out = km.fit(data).transform(data).select("ticket_id", F.col("cluster").cast("int"))
-    return out
+    tokens = with_tokens(docs).select("ticket_id", "tokens")
+    feats = Pipeline(stages=[
+        CountVectorizer(inputCol="tokens", outputCol="tf", minDF=1.0, vocabSize=(1 << 31) - 1),
+        *feature_pipeline().getStages()[2:],
+    ]).fit(tokens)
+    data = feats.transform(tokens).select("ticket_id", "features").cache()
+    fitted = KMeans(k=k, seed=seed, maxIter=MAX_STEPS, tol=0.0, featuresCol="features", predictionCol="cluster").fit(data)
+    if fitted.summary.numIter >= MAX_STEPS:
+        log.warning("clusters still changed after %d steps", MAX_STEPS)
+    return fitted.transform(data).select("ticket_id", F.col("cluster").cast("int"))
