@@ -10,7 +10,7 @@ from decimal import Decimal
 import duckdb
 
 RAW_TABLES = ["ticket_feed", "status_updates", "interactions", "mail_messages", "portal_users", "agents",
-              "signup_requests", "category_tree", "product_catalog", "sla_policies", "lexicon", "holidays", "ticket_patches"]
+              "signup_requests", "category_tree", "product_catalog", "sla_policies", "lexicon", "holidays", "ticket_patches", "locations"]
 
 
 def duckdb_rows(sql: str, raw_dir: str) -> tuple[list[str], list[tuple]]:

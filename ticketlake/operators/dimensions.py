@@ -213,6 +213,19 @@ def tag_bridge(latest: DataFrame, tags: DataFrame) -> DataFrame:
     )
 
 
+def register_members(known: DataFrame | None, members: DataFrame) -> DataFrame:
+    """Keys of dimension members that last: (dimension, member, member_key).
+
+    ``members`` holds (dimension, member) rows, repeated or not. Members of earlier
+    loads keep their keys; new ones are numbered after the largest key so far.
+    """
+    fresh = members.filter(F.col("member").isNotNull()).select("dimension", "member").distinct()
+    if known is None:
+        return assign_keys(fresh, ["dimension", "member"], "member_key")
+    fresh = fresh.join(known, ["dimension", "member"], "left_anti")
+    return known.unionByName(assign_keys(fresh, ["dimension", "member"], "member_key", start=max_key(known, "member_key") + 1))
+
+
 def _null_safe_same(cols: list[str], w: Window) -> Column:
     same = F.lit(True)
     for c in cols:

@@ -33,6 +33,7 @@ PART_OF_COLUMN = {
     "submitter_user_id": "submitter",
     "submitter_email": "submitter",
     "submitter_name": "submitter",
+    "submitter_location": "submitter",
     "priority_name": "priority",
     "priority_level": "priority",
     "category_key": "category",
@@ -43,10 +44,17 @@ PART_OF_COLUMN = {
     "first_response_at": "durations",
     "breached": "sla",
     "segment_name": "sla",
+    "policy_id": "sla",
     "csat": "csat",
+    "product_key": "product",
     "product_name": "product",
     "queue_name": "queue",
     "sentiment_score": "sentiment",
+    "type_name": "type",
+    "word_count_subject": "words",
+    "word_count_body": "words",
+    "response_count": "responses",
+    "escalated_flag": "responses",
     "subject": "delivery",
 }
 
@@ -140,6 +148,14 @@ class TicketModel:
     def csat(self) -> DataFrame:
         return lifecycle.ticket_csat(self.tables.status_updates)
 
+    @cached_property
+    def types(self) -> DataFrame:
+        return text.suggest_type(self.latest.select("ticket_id", "subject"), self.tables.lexicon)
+
+    @cached_property
+    def responses(self) -> DataFrame:
+        return lifecycle.interaction_metrics(self.tables.interactions)
+
     def _part(self, name: str) -> DataFrame:
         if name == "state":
             return self.state.select(
@@ -152,6 +168,7 @@ class TicketModel:
                 F.col("user_id").alias("submitter_user_id"),
                 F.col("email").alias("submitter_email"),
                 F.col("name").alias("submitter_name"),
+                F.col("location").alias("submitter_location"),
             )
         if name == "priority":
             return self.priorities.select("ticket_id", "priority_name", "priority_level")
@@ -164,15 +181,21 @@ class TicketModel:
                 "ticket_id", "resolution_minutes", "first_response_minutes", "first_response_at"
             )
         if name == "sla":
-            return self.sla.select("ticket_id", "breached", "segment_name")
+            return self.sla.select("ticket_id", "breached", "segment_name", "policy_id")
         if name == "csat":
             return self.csat
         if name == "product":
-            return self.products.select("ticket_id", "product_name")
+            return self.products.select("ticket_id", "product_key", "product_name")
         if name == "queue":
             return self.queues.select("ticket_id", "queue_name")
         if name == "sentiment":
             return self.sentiments.select("ticket_id", "sentiment_score")
+        if name == "type":
+            return self.types.select("ticket_id", F.col("suggested_type").alias("type_name"))
+        if name == "words":
+            return text.word_counts(self.latest)
+        if name == "responses":
+            return self.responses.select("ticket_id", "response_count", "escalated_flag")
         raise KeyError(name)
 
     def fact(self, columns: list[str] | None = None) -> DataFrame:

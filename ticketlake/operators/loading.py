@@ -70,6 +70,14 @@ class Warehouse:
         )
         return {r["table_name"]: r["path"] for r in latest.collect()}
 
+    def find(self, name: str, run_prefix: str) -> str | None:
+        """Path of the newest publication of a table among the runs whose id starts with a prefix."""
+        path = self._catalog_path()
+        if not stored_names(self.spark, path):
+            return None
+        runs = self.spark.read.parquet(path).filter((F.col("table_name") == name) & F.col("run_id").startswith(run_prefix))
+        return runs.agg(F.max_by("path", F.struct("published_at", "run_id"))).collect()[0][0]
+
     def read(self, name: str) -> DataFrame:
         paths = self.current()
         if name not in paths:

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlake.functions.timefmt import minutes_between
-from ticketlake.operators import intake, lifecycle
+from ticketlake.functions.timefmt import add_hours, minutes_between
+from ticketlake.operators import intake, lifecycle, worktime
 from ticketlake.operators.fact import DEFAULT_AS_OF
-import os
-
 from ticketlake.plans.common import model, store
 from ticketlake.session import new_run_dir
 
@@ -140,11 +140,9 @@ def escalations_due(spark: SparkSession, raw_dir: str, as_of: str = DEFAULT_AS_O
 def business_time(spark: SparkSession, raw_dir: str, calendar_code: str = "XA",
                   open_hour: int = 9, close_hour: int = 17) -> DataFrame:
     """Resolution time in working hours only (weekdays, 09:00-17:00, no holidays)."""
-    from ticketlake.operators.worktime import business_minutes
-
     m = model(spark, raw_dir)
     resolved = m.state.filter(F.col("resolved_at").isNotNull()).select("ticket_id", "created_at", "resolved_at")
-    return business_minutes(
+    return worktime.business_minutes(
         resolved, m.tables.holidays, calendar_code, open_hour, close_hour
     ).select(
         "ticket_id",
@@ -162,3 +160,16 @@ def assign_agents(spark: SparkSession, raw_dir: str) -> DataFrame:
     routed = m.queues.select("ticket_id", "queue_name")
     return assign_by_workload(open_state, routed, m.tables.agents)
 
+
+
+def business_deadlines(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """When first response and resolution of each ticket fall due, in working hours where its policy says so."""
+    m = model(spark, raw_dir)
+    policies = m.tables.sla_policies.select("policy_id", "business_hours_only", "response_hours", "resolution_hours")
+    due = m.sla.select("ticket_id", "policy_id").join(policies, "policy_id", "left").join(m.state.select("ticket_id", "created_at"), "ticket_id")
+    worked = worktime.working_deadlines(due, m.tables.holidays, {"_response": "response_hours", "_resolution": "resolution_hours"})
+    instant = lambda worked, hours: F.when(F.col("business_hours_only"), F.col(worked)).otherwise(add_hours(F.col("created_at"), F.col(hours)))
+    return worked.select(
+        "ticket_id", "policy_id", "business_hours_only", instant("_response", "response_hours").alias("response_due_at"),
+        instant("_resolution", "resolution_hours").alias("resolution_due_at"),
+    )

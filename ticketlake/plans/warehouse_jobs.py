@@ -14,6 +14,7 @@ from ticketlake.operators.submitters import current_users
 from ticketlake.plans.common import model
 from ticketlake.plans.dimension_jobs import SCD_TRACKED, submitter_rows
 from ticketlake.plans.inference_jobs import table_inventory
+from ticketlake.plans.published import published
 from ticketlake.schemas import PRIORITY_LEVELS, STATUSES
 
 SAVED_QUERIES = os.path.join(os.path.dirname(__file__), "saved_queries")
@@ -158,7 +159,7 @@ def run_sql(spark: SparkSession, raw_dir: str, text: str | None = None, args: di
 
     Named parameters (``:as_of``) are bound by Spark, never spliced into text.
     """
-    register_views(model(spark, raw_dir, as_of))
+    register_views(published(spark, raw_dir, as_of))
     query = text or saved_query("open_by_priority")
     params = args if args is not None else {"as_of": as_of}
     return spark.sql(query, args={k: F.lit(v) if not isinstance(v, F.Column) else v for k, v in params.items()})
