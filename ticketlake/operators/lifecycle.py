@@ -326,3 +326,31 @@ def escalations_due(
             exact_hours_between(F.col("due_at"), as_of_ts).alias("hours_overdue"),
         )
     )
+
+
+def missed_responses(
+    state: DataFrame, durations: DataFrame, sla: DataFrame, updates: DataFrame, lexicon: DataFrame
+) -> DataFrame:
+    """Response deadline of each ticket, and whether it passed open and unanswered.
+
+    ``missed`` looks at the status and the answers up to the deadline only, so
+    later events never change it. Tickets without a policy have no deadline.
+    """
+    due = state.select("ticket_id", "created_at").join(
+        sla.select("ticket_id", "priority_name", "segment_name", "response_hours"), "ticket_id"
+    ).withColumn("due_at", add_hours(F.col("created_at"), F.col("response_hours")))
+    events = _map_status_spellings(updates, lexicon).filter(F.col("status").isNotNull())
+    then = (
+        events.select("ticket_id", "status", *EVENT_ORDER)
+        .join(due.select("ticket_id", "due_at"), "ticket_id")
+        .filter(F.col("changed_at") <= F.col("due_at"))
+        .groupBy("ticket_id").agg(F.max_by("status", F.struct(*EVENT_ORDER)).alias("status"))
+    )
+    open_then = F.coalesce(F.col("status").isin(*OPEN_STATUSES), F.lit(True))
+    answered = F.coalesce(F.col("first_response_at") <= F.col("due_at"), F.lit(False))
+    return (
+        due.join(then, "ticket_id", "left")
+        .join(durations.select("ticket_id", "first_response_at"), "ticket_id", "left")
+        .select("ticket_id", "priority_name", "segment_name", "due_at", (open_then & ~answered).alias("missed"))
+        .filter(F.col("due_at").isNotNull())
+    )

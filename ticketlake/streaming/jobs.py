@@ -34,7 +34,8 @@ def read_stream(spark: SparkSession, landing: str, table: str, max_files: int |
     return reader.parquet(landing)
 
 
-def _run(df: DataFrame, process, checkpoint: str, mode: str = "append") -> StreamingQuery:
+def run_stream(df: DataFrame, process, checkpoint: str, mode: str = "append") -> StreamingQuery:
+    """Process all data that is there in micro-batches, then stop; the checkpoint remembers how far it got."""
     return (
         df.writeStream.outputMode(mode)
         .foreachBatch(process)
@@ -51,7 +52,7 @@ def start_ingest(feed: DataFrame, table: BucketedTable, checkpoint: str) -> Stre
         rows = batch.dropDuplicates(["delivery_id"]).select(*INGEST_COLUMNS)
         table.upsert_latest(rows, ["received_at", "delivery_id"])
 
-    return _run(feed, process, checkpoint)
+    return run_stream(feed, process, checkpoint)
 
 
 def start_ticket_state(updates: DataFrame, lexicon: DataFrame, root: str, checkpoint: str,
@@ -75,7 +76,7 @@ def start_ticket_state(updates: DataFrame, lexicon: DataFrame, root: str, checkp
         mine = stored.join(touched, "ticket_id", "left_semi")
         states.replace(lifecycle.state_from_events(mine, lexicon))
 
-    return _run(updates, process, checkpoint)
+    return run_stream(updates, process, checkpoint)
 
 
 def read_ticket_state(spark: SparkSession, root: str) -> DataFrame:
@@ -125,7 +126,7 @@ def start_dashboard(feed: DataFrame, root: str, checkpoint: str, lateness_hours:
                                ["window_start", "source"], "left_anti")
         final.checkpoint(eager=True).write.mode("append").parquet(final_path)
 
-    return _run(feed, process, checkpoint)
+    return run_stream(feed, process, checkpoint)
 
 
 def read_dashboard(spark: SparkSession, root: str) -> DataFrame:
@@ -147,4 +148,4 @@ def start_classify(feed: DataFrame, model_path: str, table: BucketedTable, check
             ["received_at", "delivery_id"],
         )
 
-    return _run(feed, process, checkpoint)
+    return run_stream(feed, process, checkpoint)
