@@ -228,49 +228,3 @@ def classify_columns(profile: DataFrame, schema_types: DataFrame) -> DataFrame:
         .otherwise(F.lit("dimension"))
     )
     return p.select("column_name", "data_type", "distinct_values", "mean_length", role.alias("role"))
-
-
-def build_star(df: DataFrame, fact_key: str, dimensions: list[str], measures: list[str]) -> dict[str, DataFrame]:
-    """Split a flat table into one dimension per attribute and a keyed fact.
-
-    Each dimension holds the distinct values of its attribute with a
-    surrogate key; the fact replaces values by keys (NULL-safe, so a NULL
-    attribute keeps its own key).
-    """
-    from ticketlake.operators.dimensions import assign_keys
-
-    tables: dict[str, DataFrame] = {}
-    fact = df.select(fact_key, *dimensions, *measures)
-    for d in dimensions:
-        values = df.select(F.col(d).cast("string").alias(d)).distinct()
-        dim = assign_keys(values.withColumn("_order", F.coalesce(F.col(d), F.lit(""))).withColumn(
-            "_isnull", F.col(d).isNull()), ["_isnull", "_order"], f"{d}_key").drop("_order", "_isnull")
-        tables[f"dim_{d}"] = dim
-        fact = fact.join(dim, fact[d].cast("string").eqNullSafe(dim[d]), "left").drop(dim[d]).drop(d)
-    tables["fact"] = fact
-    return tables
-
-
-def build_snowflake(dim: DataFrame, key: str, dependencies: DataFrame) -> dict[str, DataFrame]:
-    """Move attributes determined by another attribute into a sub-dimension.
-
-    For each determinant D of the dimension with dependents B1..Bn, the
-    sub-dimension holds distinct (D, B1..Bn) and the parent keeps D only.
-    ``dependencies`` is a small (determinant, dependent) table collected on
-    the driver to decide the layout.
-    """
-    cols = set(dim.columns) - {key}
-    deps = [(r["determinant"], r["dependent"]) for r in dependencies.collect()
-            if r["determinant"] in cols and r["dependent"] in cols]
-    by_det: dict[str, list[str]] = {}
-    moved: set[str] = set()
-    for det, dep in sorted(deps):
-        if det in moved or dep in by_det:
-            continue
-        by_det.setdefault(det, []).append(dep)
-        moved.add(dep)
-    tables = {}
-    for det, dependents in by_det.items():
-        tables[f"sub_{det}"] = dim.select(det, *dependents).dropDuplicates([det])
-    tables["parent"] = dim.select(key, *[c for c in dim.columns if c != key and c not in moved])
-    return tables

@@ -15,6 +15,7 @@ import datetime as dt
 import json
 import os
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -134,6 +135,32 @@ def publish_if_valid(
     return ok, violations, run_id
 
 
+def key_checks(written: dict[str, DataFrame], fact: str, keys: dict[str, tuple[str, str]]) -> dict[str, DataFrame]:
+    """Rows that break a load: repeated members, and keys of the fact without a member.
+
+    ``keys`` maps a key column of the fact to its dimension table and that table's key column.
+    """
+    pair = lambda column, key: F.struct(F.lit(column).alias("column"), F.col(key).cast("bigint").alias("key")).alias("k")
+    known = reduce(DataFrame.unionAll, [written[table].select(pair(column, key)) for column, (table, key) in keys.items()]).select("k.*")
+    used = written[fact].select(F.explode(F.array(*[pair(column, column) for column in keys])).alias("k")).select("k.*")
+    return {
+        "repeated_key": known.groupBy("column", "key").count().filter("count > 1"),
+        "unknown_key": used.filter("key is not null").distinct().join(known, ["column", "key"], "left_anti"),
+    }
+
+
+def publish_star(wh: Warehouse, job: str, tables: dict, fact: str, keys: dict[str, tuple[str, str]]) -> None:
+    """Write and check a load whose fact has the ticket in its first column, and publish it."""
+
+    def checks(written: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        repeated = written[fact].groupBy(written[fact].columns[0]).count().filter("count > 1")
+        return {"repeated_ticket": repeated} | (key_checks(written, fact, keys) if keys else {})
+
+    ok, violations, run_id = publish_if_valid(wh, job, tables, checks)
+    if not ok:
+        raise RuntimeError(f"load {run_id} failed its checks: {violations}")
+
+
 def rewrite_partitions(path: str, new_rows: DataFrame, partition_col: str,
                        touched: list | None = None, marker_col: str | None = None) -> None:
     """Replace only the partitions present in ``new_rows`` of a partitioned table.

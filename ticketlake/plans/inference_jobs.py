@@ -7,13 +7,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlake.operators import inference
-from ticketlake.plans.common import model
+from ticketlake.operators import inference, star
+from ticketlake.operators.loading import Warehouse, key_checks, publish_if_valid
+from ticketlake.plans.common import model, store
+from ticketlake.session import new_run_dir
 
 KEY_TABLES = ["ticket_feed", "status_updates", "interactions", "agents", "portal_users",
               "category_tree", "product_catalog"]
 FREE_TEXT = ["subject", "body", "payload", "tags"]
-STAR_DIMENSIONS = ["source", "priority_text", "category_text", "product_text", "department", "location"]
 
 
 def profile_ticket_feed(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -52,12 +53,6 @@ def classify_columns(spark: SparkSession, raw_dir: str) -> DataFrame:
     return inference.classify_columns(enriched, declared)
 
 
-def star_tables(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
-    """Star schema of the latest deliveries: one dimension per attribute."""
-    latest = model(spark, raw_dir).latest
-    return inference.build_star(latest, "ticket_id", STAR_DIMENSIONS, ["received_at", "created_text"])
-
-
 def table_inventory(tables: dict[str, DataFrame]) -> DataFrame:
     """(table_name, rows, columns) of a set of generated tables."""
     frames = [
@@ -69,21 +64,31 @@ def table_inventory(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def store_star(spark: SparkSession, upload: DataFrame, root: str | None = None) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Publish an upload as a star after checking its keys; returns the stored fact and dimensions."""
+    wh = Warehouse(spark, root or new_run_dir(spark, "upload_star"))
+    fact, dims = star.split_upload(upload)
+    tables = {"fact": (fact, None)} | {f"dim_{key}": (dim, None) for key, dim in dims.items()}
+    keys = {key: (f"dim_{key}", key) for key in dims}
+    ok, violations, run_id = publish_if_valid(wh, "store_star", tables, lambda written: key_checks(written, "fact", keys) if keys else {})
+    if not ok:
+        raise RuntimeError(f"load {run_id} failed its checks: {violations}")
+    paths = wh.current()
+    return spark.read.parquet(paths["fact"]), {key: spark.read.parquet(paths[f"dim_{key}"]) for key in dims}
+
+
 def build_star_from_export(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Fact of the star built from the feed, with surrogate dimension keys."""
-    return star_tables(spark, raw_dir)["fact"]
+    """Fact of the stored star found in the latest deliveries, taken as a flat upload."""
+    return store_star(spark, model(spark, raw_dir).latest)[0]
 
 
-def build_snowflake_from_star(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Sub-dimensions split off the submitter dimension by discovered dependencies.
+def restore_export_from_star(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The latest deliveries, stored as a star and put together again from its tables alone."""
+    return star.join_upload(*store_star(spark, model(spark, raw_dir).latest))
 
-    The submitter dimension holds the API submitter attributes of the latest
-    deliveries; attributes determined by another attribute move into a
-    sub-dimension. Returns the inventory of the resulting tables.
-    """
-    latest = model(spark, raw_dir).latest
-    submitter_cols = ["api_user_id", "api_user_email", "api_user_name", "department", "location"]
-    dim = latest.select("ticket_id", *submitter_cols).dropDuplicates(submitter_cols)
-    deps = inference.discover_dependencies(dim.drop("ticket_id"))
-    tables = inference.build_snowflake(dim, "ticket_id", deps)
-    return table_inventory(tables)
+
+def build_snowflake_from_star(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Tables of the snowflake that the stored star of the latest deliveries is refined to, with rows and columns."""
+    fact, dims = star.refine_star(*store_star(spark, model(spark, raw_dir).latest))
+    tables = {"fact": fact} | {f"dim_{key}": dim for key, dim in dims.items()}
+    return table_inventory({name: store(spark, table, f"snowflake/{name}") for name, table in tables.items()})

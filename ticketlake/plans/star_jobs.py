@@ -85,33 +85,11 @@ def pro_tables(m: PublishedModel, wh: loading.Warehouse) -> dict[str, tuple[Data
     }
 
 
-def key_checks(written: dict[str, DataFrame], fact: str, keys: dict[str, tuple[str, str]]) -> dict[str, DataFrame]:
-    """Rows that break a load: repeated tickets or members, and keys of the fact without a member.
-
-    ``keys`` maps a key column of the fact to its dimension table and that table's key column.
-    """
-    first = written[fact].columns[0]
-    pair = lambda column, key: F.struct(F.lit(column).alias("column"), F.col(key).cast("bigint").alias("key")).alias("k")
-    known = reduce(DataFrame.unionAll, [written[table].select(pair(column, key)) for column, (table, key) in keys.items()]).select("k.*")
-    used = written[fact].select(F.explode(F.array(*[pair(column, column) for column in keys])).alias("k")).select("k.*")
-    return {
-        "repeated_ticket": written[fact].groupBy(first).count().filter("count > 1"),
-        "repeated_key": known.groupBy("column", "key").count().filter("count > 1"),
-        "unknown_key": used.filter("key is not null").distinct().join(known, ["column", "key"], "left_anti"),
-    }
-
-
-def publish(wh: loading.Warehouse, job: str, tables: dict, fact: str, keys: dict[str, tuple[str, str]]) -> None:
-    ok, violations, run_id = loading.publish_if_valid(wh, job, tables, lambda written: key_checks(written, fact, keys))
-    if not ok:
-        raise RuntimeError(f"load {run_id} failed its checks: {violations}")
-
-
 def build_pro_fact(spark: SparkSession, raw_dir: str, as_of: str = DEFAULT_AS_OF, warehouse_root: str | None = None) -> DataFrame:
     """Load the ticket fact with keys into all its dimensions; a repeated load keeps every key."""
     wh = loading.Warehouse(spark, warehouse_root or os.path.join(shared_dir(spark), "pro_warehouse"))
     names = ["date", "customer", "agent", *NAMED, "category", "product"]
-    publish(wh, "build_pro_fact", pro_tables(published(spark, raw_dir, as_of), wh), FACT, {f"{n}_key": (f"dim_{n}", f"{n}_key") for n in names})
+    loading.publish_star(wh, "build_pro_fact", pro_tables(published(spark, raw_dir, as_of), wh), FACT, {f"{n}_key": (f"dim_{n}", f"{n}_key") for n in names})
     return wh.read(FACT).select(*FACT_COLUMNS)
 
 
@@ -151,7 +129,7 @@ def publish_star(spark: SparkSession, raw_dir: str, as_of: str = DEFAULT_AS_OF,
     """Publish the small star of the current raw tables; returns its warehouse."""
     wh = loading.Warehouse(spark, warehouse_root or os.path.join(shared_dir(spark), "star_warehouse"))
     keys = {column: (table, "id") for column, table in STAR_KEYS.items()}
-    publish(wh, "publish_star", star_tables(published(spark, raw_dir, as_of), wh), "fact_tickets", keys)
+    loading.publish_star(wh, "publish_star", star_tables(published(spark, raw_dir, as_of), wh), "fact_tickets", keys)
     return wh
 
 
