@@ -46,6 +46,20 @@ def test_ids_decode_to_the_text_and_equal_the_tokenizers_own(spark, odd_texts):
     assert set(json.loads(content)) >= {"model", "added_tokens"}
 
 
+def test_long_white_space_is_encoded_like_the_tokenizer_does(spark):
+    tokenizers = pytest.importorskip("tokenizers")
+    content = jobs.tokenizer_json()
+    whole = tokenizers.Tokenizer.from_str(content)
+    runs = [" " * 1500, "\n" * 2001, " \n\t" * 900, "\u00a0" * 1200, "x" + " " * 1000, "\u2003 " * 700]
+    texts = [part for run in runs for part in (run, f"a{run}b", f"{run}<|endoftext|>{run}1", f"it's {run}{run}\u00a0é")]
+    encoder = bpe.word_encoder(content)
+    for text in texts:
+        assert encoder.encode(text) == whole.encode(text, add_special_tokens=False).ids
+    rows = spark.createDataFrame([(1, " " * 3_000_000 + "end"), (2, "a" + "\n" * 3_000_000), (3, "plain words")], "doc_id long, text string")
+    encoded = bpe.encode_texts(rows, content)
+    assert bpe.decode_ids(encoded, content).select("doc_id", "text").exceptAll(rows).count() == 0
+
+
 def test_benchmark_windows_are_found_wherever_they_stand(spark, odd_texts):
     rng = random.Random(2)
     items = [(1, sentence(rng, 30)), (2, sentence(rng, 10)), (3, "Only, three words"), (4, None), (None, "one"), (2, sentence(rng, 12))]
@@ -71,6 +85,14 @@ def test_benchmark_windows_are_found_wherever_they_stand(spark, odd_texts):
     assert result == sorted(wanted)
 
 
+def test_repeated_ids_keep_all_their_links(spark):
+    rng = random.Random(8)
+    first, second = sentence(rng, 80), sentence(rng, 80)
+    rows = [(3, first), (5, first), (5, second), (7, second + " more"), (9, sentence(rng, 80)), (9, sentence(rng, 80)), (9, "")]
+    found = near_duplicates.group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((row.doc_id, row.component_id) for row in found.collect()) == [(3, 3), (5, 3), (5, 3), (7, 3), (9, 9), (9, 9), (9, 9)]
+
+
 def test_near_duplicates_equal_all_pairs(spark, odd_texts):
     rng = random.Random(3)
     texts = list(odd_texts)

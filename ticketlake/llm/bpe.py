@@ -13,6 +13,8 @@ A null text counts as empty; an empty text has no ids. Repeated rows are encoded
 from __future__ import annotations
 
 import json
+import re
+from dataclasses import dataclass
 from itertools import chain
 
 import numpy as np
@@ -28,6 +30,8 @@ ENCODE_BYTES = 8 << 20
 SEPARATOR = "<|end of word|>"
 #: How byte-level tokenizers split text: contractions, letters, digits, other characters, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space too long for that pattern, which would step back through all of it.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}+")
 
 
 def word_pieces(texts: Texts) -> Words:
@@ -63,7 +67,27 @@ def piece_table(content: str) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(ordered), dtype=np.uint8), np.concatenate([[0], np.cumsum([len(piece) for piece in ordered])])
 
 
-def word_encoder(content: str) -> tiktoken.Encoding:
+@dataclass
+class WordEncoder:
+    """Encoders of a vocabulary: one that splits text as the tokenizer does, and one that takes all of it as one piece."""
+
+    split: tiktoken.Encoding
+    whole: tiktoken.Encoding
+
+    def encode(self, word: str) -> list[int]:
+        """Ids of one word, however much white space it holds."""
+        known, ids, done = self.split.special_tokens_set - {SEPARATOR}, [], 0
+        for space in LONG_SPACE.finditer(word):
+            # The last character of white space before other text belongs to that text; special tokens stand alone.
+            last = space.end() == len(word) or word.startswith(tuple(known), space.end())
+            end = space.end() - (not last)
+            ids += self.split.encode(word[done:space.start()], allowed_special=known, disallowed_special=())
+            ids += self.whole.encode(word[space.start():end])
+            done = end
+        return ids + self.split.encode(word[done:], allowed_special=known, disallowed_special=())
+
+
+def word_encoder(content: str) -> WordEncoder:
     """An encoder with the vocabulary of a byte-level tokenizer file, whose merges stand in the order of their ids.
 
     Besides the file's own special tokens it knows `SEPARATOR`, which keeps apart words that are encoded together.
@@ -73,23 +97,25 @@ def word_encoder(content: str) -> tiktoken.Encoding:
     special = {token["content"]: token["id"] for token in tokenizer["added_tokens"]}
     ranks = {bytes(of[c] for c in piece): n for piece, n in tokenizer["model"]["vocab"].items() if piece not in special}
     unused = max([*ranks.values(), *special.values()]) + 1
-    return tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special | {SEPARATOR: unused})
+    return WordEncoder(
+        tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special | {SEPARATOR: unused}),
+        tiktoken.Encoding("whole", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={}),
+    )
 
 
-def encode_words(encoder: tiktoken.Encoding, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+def encode_words(encoder: WordEncoder, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all words, end to end, and the bounds of each word's ids."""
     joined = SEPARATOR.join(words)
-    if joined.count(SEPARATOR) >= len(words):  # a word holds the separator itself: nothing may be joined
-        known = encoder.special_tokens_set - {SEPARATOR}
-        encoded = [encoder.encode(word, allowed_special=known, disallowed_special=()) for word in words]
+    if joined.count(SEPARATOR) >= len(words) or LONG_SPACE.search(joined):  # nothing may be joined
+        encoded = [encoder.encode(word) for word in words]
         return np.fromiter(chain.from_iterable(encoded), dtype="<u4"), np.concatenate([[0], np.cumsum([len(ids) for ids in encoded])])
-    ids = encoder.encode_to_numpy(joined, allowed_special="all")
-    cuts = np.flatnonzero(ids == encoder.max_token_value)
+    ids = encoder.split.encode_to_numpy(joined, allowed_special="all")
+    cuts = np.flatnonzero(ids == encoder.split.max_token_value)
     bounds = np.concatenate([[0], cuts - np.arange(len(cuts)), [len(ids) - len(cuts)]])
     return np.delete(ids, cuts), bounds
 
 
-def encode_slice(encoder: tiktoken.Encoding, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+def encode_slice(encoder: WordEncoder, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts, end to end, and the bounds of each text's ids."""
     words = word_pieces(texts)
     if not len(words.starts):
@@ -106,7 +132,7 @@ def encode_texts(docs: DataFrame, tokenizer_json: str) -> DataFrame:
 
     `tokenizer_json` is the content of a byte-level tokenizer file; its truncation and padding are not applied.
     """
-    encoder: list[tiktoken.Encoding] = []
+    encoder: list[WordEncoder] = []
     content = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def work(rows: pa.RecordBatch, texts: Texts) -> dict[str, object]:

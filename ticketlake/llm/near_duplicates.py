@@ -11,8 +11,8 @@ register values are candidates. Testing all pairs of a large band would be quadr
 Pairs left out lie in one component already, so no group is lost, whatever its size. Candidates are first judged by
 the likelihood of their registers and then compared on full sets.
 
-Texts without words have an empty set and are linked with nothing. Rows with one doc_id count as one document. A row
-without doc_id is linked with nothing and kept.
+Texts without words have an empty set and are linked with nothing. Rows with one doc_id count as one document, which is
+linked by each of its texts. A row without doc_id is linked with nothing and kept.
 """
 
 from __future__ import annotations
@@ -164,9 +164,9 @@ def group_near_duplicates(docs: DataFrame, length: int = SHINGLE, least: float =
     sketches = stored(sketch_documents(docs, length), "sketches")
     filled = sketches.where("n_shingles > 0 and doc_id is not null")
     classes = filled.groupBy("set_key").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
-    copies = filled.select("doc_id", "set_key").join(classes.where("copies > 1"), "set_key").where("doc_id != first_id").select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))
+    copies = filled.select("doc_id", "set_key").join(classes.where("copies > 1"), "set_key").where("doc_id != first_id").select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"), "set_key")
     copies = settle(copies)
-    single = filled.join(copies.select(F.col("a").alias("doc_id")), "doc_id", "left_anti")
+    single = filled.join(copies.select(F.col("a").alias("doc_id"), "set_key"), ["doc_id", "set_key"], "left_anti")
     members = single.select(F.explode("bands").alias("band"), "doc_id", "n_shingles")
     leaders = members.groupBy("band").agg(F.min(F.struct("doc_id", "n_shingles")).alias("lead"), F.count("*").alias("size")).where("size > 1")
     members = stored(members.join(leaders, "band").select("band", "doc_id", "n_shingles", "lead"), "bands")
@@ -181,9 +181,9 @@ def group_near_duplicates(docs: DataFrame, length: int = SHINGLE, least: float =
     small = placed.where("not large")
     others = small.select("band", F.col("doc_id").alias("b"), F.col("n_shingles").alias("size_b"), F.col("component").alias("part_b"))
     near = small.where("component != top").join(others, "band").where("component != part_b").where(close_in_size("n_shingles", "size_b", least)).select(F.col("doc_id").alias("a"), "b")
-    large = placed.where("large").join(sketches.where("doc_id is not null").select("doc_id", "registers").dropDuplicates(["doc_id"]), "doc_id")
+    large = placed.where("large").drop("n_shingles").join(filled.select("doc_id", "n_shingles", "registers"), "doc_id")
     far = plausible_pairs(large.where("component != top"), large, bands.where(F.col("size") > SMALL), least)
     across = near.unionByName(far).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().join(star, ["a", "b"], "left_anti")
-    links = copies.unionByName(first_links).unionByName(linked(across, docs, length, least, estimate=False))
+    links = copies.drop("set_key").unionByName(first_links).unionByName(linked(across, docs, length, least, estimate=False))
     components = connected_components(links)
     return sketches.join(components, F.col("doc_id") == F.col("node"), "left").select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
