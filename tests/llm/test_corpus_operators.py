@@ -46,6 +46,13 @@ def test_ids_decode_to_the_text_and_equal_the_tokenizers_own(spark, odd_texts):
     assert set(json.loads(content)) >= {"model", "added_tokens"}
 
 
+def test_repeated_words_of_very_long_texts_are_exact(spark):
+    """Millions of different windows, of which only the planted ones repeat."""
+    text = F.concat_ws(" ", F.transform(F.sequence(F.lit(1), F.lit(3_000_000)), lambda n: n.cast("string")), F.lit("7 8 9 10 end 500 501 502"))
+    row = quality_rules.text_counts(spark.range(1).select(F.col("id").alias("doc_id"), text.alias("text"))).collect()[0]
+    assert (row.n_words, row.n_repeat_words) == (3_000_008, 14)
+
+
 def test_long_white_space_is_encoded_like_the_tokenizer_does(spark):
     tokenizers = pytest.importorskip("tokenizers")
     content = jobs.tokenizer_json()

@@ -41,15 +41,16 @@ def repeated_words(words: Column) -> Column:
     """Number of words inside 3-word windows that stand at least twice in the text.
 
     The windows' hashes are sorted together with their places: each hash is rounded down to a multiple of the
-    number of windows, and the place is added.
+    number of windows, and the place is added. Windows that look alike then are sorted once more by whole hashes.
     """
     def count(hashes: Column) -> Column:
         size = F.size(hashes)
+        with_equal = lambda found, key: F.filter(found, lambda x, i: (key(x) == key(F.get(found, i - 1))) | (key(x) == key(F.get(found, i + 1))))
 
         def in_groups(packed: Column) -> Column:
-            group = lambda x: x - F.pmod(x, size)
-            repeats = F.filter(packed, lambda x, i: (group(x) == group(F.get(packed, i - 1))) | (group(x) == group(F.get(packed, i + 1))))
-            places = F.sort_array(F.transform(repeats, lambda x: F.pmod(x, size)))
+            alike = with_equal(packed, lambda x: x - F.pmod(x, size))
+            whole = F.sort_array(F.transform(alike, lambda x: F.struct(F.get(hashes, F.pmod(x, size).cast("int")).alias("hash"), F.pmod(x, size).alias("at"))))
+            places = let(whole, lambda found: F.sort_array(F.transform(with_equal(found, lambda x: x["hash"]), lambda x: x["at"])))
             return let(places, lambda at: F.aggregate(
                 F.transform(at, lambda x, i: F.least(F.lit(REPEAT), F.coalesce(F.get(at, i + 1) - x, F.lit(REPEAT)))), F.lit(0).cast("long"), lambda total, x: total + x
             ))
