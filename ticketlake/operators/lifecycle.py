@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticketlake.functions.text import key_text
+from ticketlake.functions.text import blank, key_text
 from ticketlake.functions.timefmt import (
     add_hours,
     exact_hours_between,
@@ -354,3 +354,26 @@ def missed_responses(
         .select("ticket_id", "priority_name", "segment_name", "due_at", (open_then & ~answered).alias("missed"))
         .filter(F.col("due_at").isNotNull())
     )
+
+
+def complete_text(latest: DataFrame, interactions: DataFrame, updates: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Subject and body of each ticket with its last answer, its notes in order and the reason of its resolution.
+
+    Messages stay as written and blank ones are left out. A ticket that was reopened has no resolution.
+    """
+    said = clean_interactions(interactions).filter(~blank(F.col("message")))
+    order = F.struct("occurred_at", "interaction_id")
+    answers = (F.col("type_key") == "reply") & F.col("agent_code").isNotNull() & F.col("customer_facing")
+    notes = F.sort_array(F.collect_list(F.when(F.col("type_key") == "note", F.struct("occurred_at", "interaction_id", "message"))))
+    talk = said.groupBy("ticket_id").agg(F.max_by("message", F.when(answers, order)).alias("answer"), notes.alias("_notes"))
+    events = _map_status_spellings(updates, lexicon).filter(F.col("status").isNotNull())
+    last = events.groupBy("ticket_id").agg(
+        F.max_by("status", F.struct(*EVENT_ORDER)).alias("_status"),
+        F.max_by("reason", F.when(F.col("status") == "Resolved", F.struct(*EVENT_ORDER))).alias("_reason"),
+    )
+    resolved = F.col("_status").isin("Resolved", "Closed") & ~blank(F.col("_reason"))
+    return latest.select("ticket_id", "subject", "body").join(talk, "ticket_id", "left").join(last, "ticket_id", "left").select(
+        "ticket_id", "subject", "body", "answer",
+        F.when(F.size("_notes") > 0, F.array_join("_notes.message", "\n")).alias("internal_notes"),
+        F.when(resolved, F.col("_reason")).alias("resolution_summary"),
+    )

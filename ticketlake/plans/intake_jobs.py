@@ -74,8 +74,8 @@ def current_ticket_state(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def status_history(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Status-history fact: each change with previous status and minutes spent."""
-    return model(spark, raw_dir).history
+    """Status-history fact (stored): each change with previous status and minutes spent."""
+    return store(spark, model(spark, raw_dir).history, "status_history")
 
 
 def ticket_durations(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -116,6 +116,13 @@ def ticket_text_table(spark: SparkSession, raw_dir: str) -> DataFrame:
     return store(spark, text, "ticket_text")
 
 
+def complete_ticket_text(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Ticket text (stored) with each ticket's answer, internal notes and resolution summary."""
+    m = model(spark, raw_dir)
+    whole = lifecycle.complete_text(m.latest, m.tables.interactions, m.tables.status_updates, m.tables.lexicon)
+    return store(spark, whole, "complete_ticket_text")
+
+
 def reopen_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Reopenings per ticket and those from statuses that forbid them."""
     t = model(spark, raw_dir).tables

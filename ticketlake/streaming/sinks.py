@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ticketlake.operators.loading import rewrite_partitions
+from ticketlake.operators.loading import live_rows, rewrite_partitions
 from ticketlake.session import stored_names
 
 BUCKET = "_bucket"
@@ -33,7 +33,7 @@ class BucketedTable:
     def _stored(self, touched: list[int]) -> DataFrame | None:
         if not self.exists():
             return None
-        return self.spark.read.parquet(self.path).filter(F.col(BUCKET).isin(touched))
+        return live_rows(self.spark.read.parquet(self.path), self.key).filter(F.col(BUCKET).isin(touched))
 
     def _touched(self, batch: DataFrame) -> list[int]:
         return [r[0] for r in batch.select(BUCKET).distinct().collect()]
@@ -50,15 +50,16 @@ class BucketedTable:
         latest = merged.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
         rewrite_partitions(self.path, latest, BUCKET)
 
-    def replace(self, batch: DataFrame) -> None:
-        """Replace stored rows by the batch's rows of the same key."""
+    def replace(self, batch: DataFrame, keys: DataFrame | None = None) -> None:
+        """Replace stored rows by the batch's rows of the same key; ``keys`` without rows in the batch lose theirs."""
         b = self._bucketed(batch)
-        touched = self._touched(b)
+        gone = b.select(self.key, BUCKET) if keys is None else self._bucketed(keys.select(self.key))
+        touched = self._touched(gone)
         if not touched:
             return
         stored = self._stored(touched)
-        merged = b if stored is None else stored.join(b.select(self.key), self.key, "left_anti").unionByName(b)
-        rewrite_partitions(self.path, merged, BUCKET)
+        merged = b if stored is None else stored.join(gone.select(self.key), self.key, "left_anti").unionByName(b)
+        rewrite_partitions(self.path, merged, BUCKET, touched=touched, marker_col=self.key)
 
     def append_new(self, batch: DataFrame, unique: str) -> DataFrame:
         """Append rows whose ``unique`` value is not stored yet; return the touched buckets' rows.
@@ -76,4 +77,4 @@ class BucketedTable:
         return self.spark.read.parquet(self.path).filter(F.col(BUCKET).isin(touched))
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path).drop(BUCKET)
+        return live_rows(self.spark.read.parquet(self.path), self.key).drop(BUCKET)
