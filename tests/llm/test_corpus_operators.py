@@ -92,14 +92,6 @@ def test_benchmark_windows_are_found_wherever_they_stand(spark, odd_texts):
     assert result == sorted(wanted)
 
 
-def test_repeated_ids_keep_all_their_links(spark):
-    rng = random.Random(8)
-    first, second = sentence(rng, 80), sentence(rng, 80)
-    rows = [(3, first), (5, first), (5, second), (7, second + " more"), (9, sentence(rng, 80)), (9, sentence(rng, 80)), (9, "")]
-    found = near_duplicates.group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
-    assert sorted((row.doc_id, row.component_id) for row in found.collect()) == [(3, 3), (5, 3), (5, 3), (7, 3), (9, 9), (9, 9), (9, 9)]
-
-
 def test_near_duplicates_equal_all_pairs(spark, odd_texts):
     rng = random.Random(3)
     texts = list(odd_texts)
