@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ticketlake.functions.timefmt import parse_created_text
 from ticketlake.operators.intake import valid_json_object
 from ticketlake.operators.loading import Warehouse
-from ticketlake.sources.files import read_csv_export, write_csv_export
+from ticketlake.sources.files import file_hashes, read_csv_export, read_json_export, write_csv_export, write_json_export
 from ticketlake.streaming.sinks import BucketedTable
 
 
@@ -46,3 +46,22 @@ def test_json_objects_are_judged_whole(spark):
     bad = ['{"a":1} junk}', '{"a":1}}', "{'a':1}", '{"a":1}]}', '{"a":1},{"b":2}', "[1]", '{"a":', "", None]
     rows = spark.createDataFrame([(text,) for text in good + bad], "payload string")
     assert [row[0] for row in rows.select(valid_json_object(F.col("payload"))).collect()] == [True] * len(good) + [False] * len(bad)
+
+
+def test_json_exports_keep_every_value(spark, tmp_path):
+    at = dt.datetime(2026, 1, 2, 3, 4, 5, 678901)
+    rows = [
+        (9007199254740993, at, " padded\t", ["b", "a", None]), (1, at.replace(microsecond=0), "", []), (1, at.replace(microsecond=0), "", []),
+        (-2, None, None, None), (3, at, '2026-01-02T03:04:05Z', ["1.0"]), (4, at, '{"a": "\\"é\U0001f600\r\n\u2028"}', [""]),
+    ]
+    frame = spark.createDataFrame(rows, "id long, at timestamp, note string, tags array<string>")
+    write_json_export(frame.repartition(3), str(tmp_path / "export"))
+    back = read_json_export(spark, str(tmp_path / "export"), frame.schema)
+    assert sorted(map(repr, back.collect())) == sorted(map(repr, frame.collect()))
+
+
+def test_landing_audits_work_with_addresses(spark, tmp_path):
+    (tmp_path / "in" / "a b").mkdir(parents=True)
+    (tmp_path / "in" / "a b" / "one.txt").write_bytes(b"1")
+    for root in (str(tmp_path / "in"), f"file:{tmp_path}/in/", f"file://{tmp_path}/in"):
+        assert [row.path for row in file_hashes(spark, root).collect()] == ["a b/one.txt"]
