@@ -1,479 +1,16 @@
-SELECT p.determinant, p.dependent FROM (SELECT 'delivery_id' AS determinant, 'ticket_id' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(ticket_id AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(delivery_id AS VARCHAR))) AS m
-UNION ALL
-SELECT 'delivery_id' AS determinant, 'source' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(source AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(delivery_id AS VARCHAR))) AS m
-UNION ALL
-SELECT 'delivery_id' AS determinant, 'received_at' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(strftime(received_at, '%Y-%m-%d %H:%M:%S.%f'), chr(0))) AS n FROM latest GROUP BY CAST(delivery_id AS VARCHAR))) AS m
-UNION ALL
-SELECT 'delivery_id' AS determinant, 'created_text' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(created_text AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(delivery_id AS VARCHAR))) AS m
-UNION ALL
-SELECT 'delivery_id' AS determinant, 'priority_text' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(priority_text AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(delivery_id AS VARCHAR))) AS m
-UNION ALL
-SELECT 'delivery_id' AS determinant, 'category_text' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(category_text AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(delivery_id AS VARCHAR))) AS m
-UNION ALL
-SELECT 'delivery_id' AS determinant, 'product_text' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(product_text AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(delivery_id AS VARCHAR))) AS m
-UNION ALL
-SELECT 'delivery_id' AS determinant, 'from_email' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(from_email AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(delivery_id AS VARCHAR))) AS m
-UNION ALL
-SELECT 'delivery_id' AS determinant, 'from_name' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(from_name AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(delivery_id AS VARCHAR))) AS m
-UNION ALL
-SELECT 'delivery_id' AS determinant, 'portal_user_id' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(portal_user_id AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(delivery_id AS VARCHAR))) AS m
-UNION ALL
-SELECT 'delivery_id' AS determinant, 'api_user_id' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(api_user_id AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(delivery_id AS VARCHAR))) AS m
-UNION ALL
-SELECT 'delivery_id' AS determinant, 'api_user_email' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(api_user_email AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(delivery_id AS VARCHAR))) AS m
-UNION ALL
-SELECT 'delivery_id' AS determinant, 'api_user_name' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(api_user_name AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(delivery_id AS VARCHAR))) AS m
-UNION ALL
-SELECT 'delivery_id' AS determinant, 'department' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(department AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(delivery_id AS VARCHAR))) AS m
-UNION ALL
-SELECT 'delivery_id' AS determinant, 'location' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(location AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(delivery_id AS VARCHAR))) AS m
-UNION ALL
-SELECT 'ticket_id' AS determinant, 'delivery_id' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(delivery_id AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(ticket_id AS VARCHAR))) AS m
-UNION ALL
-SELECT 'ticket_id' AS determinant, 'source' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(source AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(ticket_id AS VARCHAR))) AS m
-UNION ALL
-SELECT 'ticket_id' AS determinant, 'received_at' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(strftime(received_at, '%Y-%m-%d %H:%M:%S.%f'), chr(0))) AS n FROM latest GROUP BY CAST(ticket_id AS VARCHAR))) AS m
-UNION ALL
-SELECT 'ticket_id' AS determinant, 'created_text' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(created_text AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(ticket_id AS VARCHAR))) AS m
-UNION ALL
-SELECT 'ticket_id' AS determinant, 'priority_text' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(priority_text AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(ticket_id AS VARCHAR))) AS m
-UNION ALL
-SELECT 'ticket_id' AS determinant, 'category_text' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(category_text AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(ticket_id AS VARCHAR))) AS m
-UNION ALL
-SELECT 'ticket_id' AS determinant, 'product_text' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(product_text AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(ticket_id AS VARCHAR))) AS m
-UNION ALL
-SELECT 'ticket_id' AS determinant, 'from_email' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(from_email AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(ticket_id AS VARCHAR))) AS m
-UNION ALL
-SELECT 'ticket_id' AS determinant, 'from_name' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(from_name AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(ticket_id AS VARCHAR))) AS m
-UNION ALL
-SELECT 'ticket_id' AS determinant, 'portal_user_id' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(portal_user_id AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(ticket_id AS VARCHAR))) AS m
-UNION ALL
-SELECT 'ticket_id' AS determinant, 'api_user_id' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(api_user_id AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(ticket_id AS VARCHAR))) AS m
-UNION ALL
-SELECT 'ticket_id' AS determinant, 'api_user_email' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(api_user_email AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(ticket_id AS VARCHAR))) AS m
-UNION ALL
-SELECT 'ticket_id' AS determinant, 'api_user_name' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(api_user_name AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(ticket_id AS VARCHAR))) AS m
-UNION ALL
-SELECT 'ticket_id' AS determinant, 'department' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(department AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(ticket_id AS VARCHAR))) AS m
-UNION ALL
-SELECT 'ticket_id' AS determinant, 'location' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(location AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(ticket_id AS VARCHAR))) AS m
-UNION ALL
-SELECT 'source' AS determinant, 'delivery_id' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(delivery_id AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(source AS VARCHAR))) AS m
-UNION ALL
-SELECT 'source' AS determinant, 'ticket_id' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(ticket_id AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(source AS VARCHAR))) AS m
-UNION ALL
-SELECT 'source' AS determinant, 'received_at' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(strftime(received_at, '%Y-%m-%d %H:%M:%S.%f'), chr(0))) AS n FROM latest GROUP BY CAST(source AS VARCHAR))) AS m
-UNION ALL
-SELECT 'source' AS determinant, 'created_text' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(created_text AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(source AS VARCHAR))) AS m
-UNION ALL
-SELECT 'source' AS determinant, 'priority_text' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(priority_text AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(source AS VARCHAR))) AS m
-UNION ALL
-SELECT 'source' AS determinant, 'category_text' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(category_text AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(source AS VARCHAR))) AS m
-UNION ALL
-SELECT 'source' AS determinant, 'product_text' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(product_text AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(source AS VARCHAR))) AS m
-UNION ALL
-SELECT 'source' AS determinant, 'from_email' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(from_email AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(source AS VARCHAR))) AS m
-UNION ALL
-SELECT 'source' AS determinant, 'from_name' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(from_name AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(source AS VARCHAR))) AS m
-UNION ALL
-SELECT 'source' AS determinant, 'portal_user_id' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(portal_user_id AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(source AS VARCHAR))) AS m
-UNION ALL
-SELECT 'source' AS determinant, 'api_user_id' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(api_user_id AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(source AS VARCHAR))) AS m
-UNION ALL
-SELECT 'source' AS determinant, 'api_user_email' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(api_user_email AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(source AS VARCHAR))) AS m
-UNION ALL
-SELECT 'source' AS determinant, 'api_user_name' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(api_user_name AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(source AS VARCHAR))) AS m
-UNION ALL
-SELECT 'source' AS determinant, 'department' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(department AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(source AS VARCHAR))) AS m
-UNION ALL
-SELECT 'source' AS determinant, 'location' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(location AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(source AS VARCHAR))) AS m
-UNION ALL
-SELECT 'received_at' AS determinant, 'delivery_id' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(delivery_id AS VARCHAR), chr(0))) AS n FROM latest GROUP BY strftime(received_at, '%Y-%m-%d %H:%M:%S.%f'))) AS m
-UNION ALL
-SELECT 'received_at' AS determinant, 'ticket_id' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(ticket_id AS VARCHAR), chr(0))) AS n FROM latest GROUP BY strftime(received_at, '%Y-%m-%d %H:%M:%S.%f'))) AS m
-UNION ALL
-SELECT 'received_at' AS determinant, 'source' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(source AS VARCHAR), chr(0))) AS n FROM latest GROUP BY strftime(received_at, '%Y-%m-%d %H:%M:%S.%f'))) AS m
-UNION ALL
-SELECT 'received_at' AS determinant, 'created_text' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(created_text AS VARCHAR), chr(0))) AS n FROM latest GROUP BY strftime(received_at, '%Y-%m-%d %H:%M:%S.%f'))) AS m
-UNION ALL
-SELECT 'received_at' AS determinant, 'priority_text' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(priority_text AS VARCHAR), chr(0))) AS n FROM latest GROUP BY strftime(received_at, '%Y-%m-%d %H:%M:%S.%f'))) AS m
-UNION ALL
-SELECT 'received_at' AS determinant, 'category_text' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(category_text AS VARCHAR), chr(0))) AS n FROM latest GROUP BY strftime(received_at, '%Y-%m-%d %H:%M:%S.%f'))) AS m
-UNION ALL
-SELECT 'received_at' AS determinant, 'product_text' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(product_text AS VARCHAR), chr(0))) AS n FROM latest GROUP BY strftime(received_at, '%Y-%m-%d %H:%M:%S.%f'))) AS m
-UNION ALL
-SELECT 'received_at' AS determinant, 'from_email' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(from_email AS VARCHAR), chr(0))) AS n FROM latest GROUP BY strftime(received_at, '%Y-%m-%d %H:%M:%S.%f'))) AS m
-UNION ALL
-SELECT 'received_at' AS determinant, 'from_name' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(from_name AS VARCHAR), chr(0))) AS n FROM latest GROUP BY strftime(received_at, '%Y-%m-%d %H:%M:%S.%f'))) AS m
-UNION ALL
-SELECT 'received_at' AS determinant, 'portal_user_id' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(portal_user_id AS VARCHAR), chr(0))) AS n FROM latest GROUP BY strftime(received_at, '%Y-%m-%d %H:%M:%S.%f'))) AS m
-UNION ALL
-SELECT 'received_at' AS determinant, 'api_user_id' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(api_user_id AS VARCHAR), chr(0))) AS n FROM latest GROUP BY strftime(received_at, '%Y-%m-%d %H:%M:%S.%f'))) AS m
-UNION ALL
-SELECT 'received_at' AS determinant, 'api_user_email' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(api_user_email AS VARCHAR), chr(0))) AS n FROM latest GROUP BY strftime(received_at, '%Y-%m-%d %H:%M:%S.%f'))) AS m
-UNION ALL
-SELECT 'received_at' AS determinant, 'api_user_name' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(api_user_name AS VARCHAR), chr(0))) AS n FROM latest GROUP BY strftime(received_at, '%Y-%m-%d %H:%M:%S.%f'))) AS m
-UNION ALL
-SELECT 'received_at' AS determinant, 'department' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(department AS VARCHAR), chr(0))) AS n FROM latest GROUP BY strftime(received_at, '%Y-%m-%d %H:%M:%S.%f'))) AS m
-UNION ALL
-SELECT 'received_at' AS determinant, 'location' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(location AS VARCHAR), chr(0))) AS n FROM latest GROUP BY strftime(received_at, '%Y-%m-%d %H:%M:%S.%f'))) AS m
-UNION ALL
-SELECT 'created_text' AS determinant, 'delivery_id' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(delivery_id AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(created_text AS VARCHAR))) AS m
-UNION ALL
-SELECT 'created_text' AS determinant, 'ticket_id' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(ticket_id AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(created_text AS VARCHAR))) AS m
-UNION ALL
-SELECT 'created_text' AS determinant, 'source' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(source AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(created_text AS VARCHAR))) AS m
-UNION ALL
-SELECT 'created_text' AS determinant, 'received_at' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(strftime(received_at, '%Y-%m-%d %H:%M:%S.%f'), chr(0))) AS n FROM latest GROUP BY CAST(created_text AS VARCHAR))) AS m
-UNION ALL
-SELECT 'created_text' AS determinant, 'priority_text' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(priority_text AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(created_text AS VARCHAR))) AS m
-UNION ALL
-SELECT 'created_text' AS determinant, 'category_text' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(category_text AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(created_text AS VARCHAR))) AS m
-UNION ALL
-SELECT 'created_text' AS determinant, 'product_text' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(product_text AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(created_text AS VARCHAR))) AS m
-UNION ALL
-SELECT 'created_text' AS determinant, 'from_email' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(from_email AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(created_text AS VARCHAR))) AS m
-UNION ALL
-SELECT 'created_text' AS determinant, 'from_name' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(from_name AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(created_text AS VARCHAR))) AS m
-UNION ALL
-SELECT 'created_text' AS determinant, 'portal_user_id' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(portal_user_id AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(created_text AS VARCHAR))) AS m
-UNION ALL
-SELECT 'created_text' AS determinant, 'api_user_id' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(api_user_id AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(created_text AS VARCHAR))) AS m
-UNION ALL
-SELECT 'created_text' AS determinant, 'api_user_email' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(api_user_email AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(created_text AS VARCHAR))) AS m
-UNION ALL
-SELECT 'created_text' AS determinant, 'api_user_name' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(api_user_name AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(created_text AS VARCHAR))) AS m
-UNION ALL
-SELECT 'created_text' AS determinant, 'department' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(department AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(created_text AS VARCHAR))) AS m
-UNION ALL
-SELECT 'created_text' AS determinant, 'location' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(location AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(created_text AS VARCHAR))) AS m
-UNION ALL
-SELECT 'priority_text' AS determinant, 'delivery_id' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(delivery_id AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(priority_text AS VARCHAR))) AS m
-UNION ALL
-SELECT 'priority_text' AS determinant, 'ticket_id' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(ticket_id AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(priority_text AS VARCHAR))) AS m
-UNION ALL
-SELECT 'priority_text' AS determinant, 'source' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(source AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(priority_text AS VARCHAR))) AS m
-UNION ALL
-SELECT 'priority_text' AS determinant, 'received_at' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(strftime(received_at, '%Y-%m-%d %H:%M:%S.%f'), chr(0))) AS n FROM latest GROUP BY CAST(priority_text AS VARCHAR))) AS m
-UNION ALL
-SELECT 'priority_text' AS determinant, 'created_text' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(created_text AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(priority_text AS VARCHAR))) AS m
-UNION ALL
-SELECT 'priority_text' AS determinant, 'category_text' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(category_text AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(priority_text AS VARCHAR))) AS m
-UNION ALL
-SELECT 'priority_text' AS determinant, 'product_text' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(product_text AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(priority_text AS VARCHAR))) AS m
-UNION ALL
-SELECT 'priority_text' AS determinant, 'from_email' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(from_email AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(priority_text AS VARCHAR))) AS m
-UNION ALL
-SELECT 'priority_text' AS determinant, 'from_name' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(from_name AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(priority_text AS VARCHAR))) AS m
-UNION ALL
-SELECT 'priority_text' AS determinant, 'portal_user_id' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(portal_user_id AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(priority_text AS VARCHAR))) AS m
-UNION ALL
-SELECT 'priority_text' AS determinant, 'api_user_id' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(api_user_id AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(priority_text AS VARCHAR))) AS m
-UNION ALL
-SELECT 'priority_text' AS determinant, 'api_user_email' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(api_user_email AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(priority_text AS VARCHAR))) AS m
-UNION ALL
-SELECT 'priority_text' AS determinant, 'api_user_name' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(api_user_name AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(priority_text AS VARCHAR))) AS m
-UNION ALL
-SELECT 'priority_text' AS determinant, 'department' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(department AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(priority_text AS VARCHAR))) AS m
-UNION ALL
-SELECT 'priority_text' AS determinant, 'location' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(location AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(priority_text AS VARCHAR))) AS m
-UNION ALL
-SELECT 'category_text' AS determinant, 'delivery_id' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(delivery_id AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(category_text AS VARCHAR))) AS m
-UNION ALL
-SELECT 'category_text' AS determinant, 'ticket_id' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(ticket_id AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(category_text AS VARCHAR))) AS m
-UNION ALL
-SELECT 'category_text' AS determinant, 'source' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(source AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(category_text AS VARCHAR))) AS m
-UNION ALL
-SELECT 'category_text' AS determinant, 'received_at' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(strftime(received_at, '%Y-%m-%d %H:%M:%S.%f'), chr(0))) AS n FROM latest GROUP BY CAST(category_text AS VARCHAR))) AS m
-UNION ALL
-SELECT 'category_text' AS determinant, 'created_text' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(created_text AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(category_text AS VARCHAR))) AS m
-UNION ALL
-SELECT 'category_text' AS determinant, 'priority_text' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(priority_text AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(category_text AS VARCHAR))) AS m
-UNION ALL
-SELECT 'category_text' AS determinant, 'product_text' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(product_text AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(category_text AS VARCHAR))) AS m
-UNION ALL
-SELECT 'category_text' AS determinant, 'from_email' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(from_email AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(category_text AS VARCHAR))) AS m
-UNION ALL
-SELECT 'category_text' AS determinant, 'from_name' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(from_name AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(category_text AS VARCHAR))) AS m
-UNION ALL
-SELECT 'category_text' AS determinant, 'portal_user_id' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(portal_user_id AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(category_text AS VARCHAR))) AS m
-UNION ALL
-SELECT 'category_text' AS determinant, 'api_user_id' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(api_user_id AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(category_text AS VARCHAR))) AS m
-UNION ALL
-SELECT 'category_text' AS determinant, 'api_user_email' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(api_user_email AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(category_text AS VARCHAR))) AS m
-UNION ALL
-SELECT 'category_text' AS determinant, 'api_user_name' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(api_user_name AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(category_text AS VARCHAR))) AS m
-UNION ALL
-SELECT 'category_text' AS determinant, 'department' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(department AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(category_text AS VARCHAR))) AS m
-UNION ALL
-SELECT 'category_text' AS determinant, 'location' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(location AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(category_text AS VARCHAR))) AS m
-UNION ALL
-SELECT 'product_text' AS determinant, 'delivery_id' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(delivery_id AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(product_text AS VARCHAR))) AS m
-UNION ALL
-SELECT 'product_text' AS determinant, 'ticket_id' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(ticket_id AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(product_text AS VARCHAR))) AS m
-UNION ALL
-SELECT 'product_text' AS determinant, 'source' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(source AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(product_text AS VARCHAR))) AS m
-UNION ALL
-SELECT 'product_text' AS determinant, 'received_at' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(strftime(received_at, '%Y-%m-%d %H:%M:%S.%f'), chr(0))) AS n FROM latest GROUP BY CAST(product_text AS VARCHAR))) AS m
-UNION ALL
-SELECT 'product_text' AS determinant, 'created_text' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(created_text AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(product_text AS VARCHAR))) AS m
-UNION ALL
-SELECT 'product_text' AS determinant, 'priority_text' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(priority_text AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(product_text AS VARCHAR))) AS m
-UNION ALL
-SELECT 'product_text' AS determinant, 'category_text' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(category_text AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(product_text AS VARCHAR))) AS m
-UNION ALL
-SELECT 'product_text' AS determinant, 'from_email' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(from_email AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(product_text AS VARCHAR))) AS m
-UNION ALL
-SELECT 'product_text' AS determinant, 'from_name' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(from_name AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(product_text AS VARCHAR))) AS m
-UNION ALL
-SELECT 'product_text' AS determinant, 'portal_user_id' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(portal_user_id AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(product_text AS VARCHAR))) AS m
-UNION ALL
-SELECT 'product_text' AS determinant, 'api_user_id' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(api_user_id AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(product_text AS VARCHAR))) AS m
-UNION ALL
-SELECT 'product_text' AS determinant, 'api_user_email' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(api_user_email AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(product_text AS VARCHAR))) AS m
-UNION ALL
-SELECT 'product_text' AS determinant, 'api_user_name' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(api_user_name AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(product_text AS VARCHAR))) AS m
-UNION ALL
-SELECT 'product_text' AS determinant, 'department' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(department AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(product_text AS VARCHAR))) AS m
-UNION ALL
-SELECT 'product_text' AS determinant, 'location' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(location AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(product_text AS VARCHAR))) AS m
-UNION ALL
-SELECT 'from_email' AS determinant, 'delivery_id' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(delivery_id AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(from_email AS VARCHAR))) AS m
-UNION ALL
-SELECT 'from_email' AS determinant, 'ticket_id' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(ticket_id AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(from_email AS VARCHAR))) AS m
-UNION ALL
-SELECT 'from_email' AS determinant, 'source' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(source AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(from_email AS VARCHAR))) AS m
-UNION ALL
-SELECT 'from_email' AS determinant, 'received_at' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(strftime(received_at, '%Y-%m-%d %H:%M:%S.%f'), chr(0))) AS n FROM latest GROUP BY CAST(from_email AS VARCHAR))) AS m
-UNION ALL
-SELECT 'from_email' AS determinant, 'created_text' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(created_text AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(from_email AS VARCHAR))) AS m
-UNION ALL
-SELECT 'from_email' AS determinant, 'priority_text' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(priority_text AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(from_email AS VARCHAR))) AS m
-UNION ALL
-SELECT 'from_email' AS determinant, 'category_text' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(category_text AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(from_email AS VARCHAR))) AS m
-UNION ALL
-SELECT 'from_email' AS determinant, 'product_text' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(product_text AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(from_email AS VARCHAR))) AS m
-UNION ALL
-SELECT 'from_email' AS determinant, 'from_name' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(from_name AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(from_email AS VARCHAR))) AS m
-UNION ALL
-SELECT 'from_email' AS determinant, 'portal_user_id' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(portal_user_id AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(from_email AS VARCHAR))) AS m
-UNION ALL
-SELECT 'from_email' AS determinant, 'api_user_id' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(api_user_id AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(from_email AS VARCHAR))) AS m
-UNION ALL
-SELECT 'from_email' AS determinant, 'api_user_email' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(api_user_email AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(from_email AS VARCHAR))) AS m
-UNION ALL
-SELECT 'from_email' AS determinant, 'api_user_name' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(api_user_name AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(from_email AS VARCHAR))) AS m
-UNION ALL
-SELECT 'from_email' AS determinant, 'department' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(department AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(from_email AS VARCHAR))) AS m
-UNION ALL
-SELECT 'from_email' AS determinant, 'location' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(location AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(from_email AS VARCHAR))) AS m
-UNION ALL
-SELECT 'from_name' AS determinant, 'delivery_id' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(delivery_id AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(from_name AS VARCHAR))) AS m
-UNION ALL
-SELECT 'from_name' AS determinant, 'ticket_id' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(ticket_id AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(from_name AS VARCHAR))) AS m
-UNION ALL
-SELECT 'from_name' AS determinant, 'source' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(source AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(from_name AS VARCHAR))) AS m
-UNION ALL
-SELECT 'from_name' AS determinant, 'received_at' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(strftime(received_at, '%Y-%m-%d %H:%M:%S.%f'), chr(0))) AS n FROM latest GROUP BY CAST(from_name AS VARCHAR))) AS m
-UNION ALL
-SELECT 'from_name' AS determinant, 'created_text' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(created_text AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(from_name AS VARCHAR))) AS m
-UNION ALL
-SELECT 'from_name' AS determinant, 'priority_text' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(priority_text AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(from_name AS VARCHAR))) AS m
-UNION ALL
-SELECT 'from_name' AS determinant, 'category_text' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(category_text AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(from_name AS VARCHAR))) AS m
-UNION ALL
-SELECT 'from_name' AS determinant, 'product_text' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(product_text AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(from_name AS VARCHAR))) AS m
-UNION ALL
-SELECT 'from_name' AS determinant, 'from_email' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(from_email AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(from_name AS VARCHAR))) AS m
-UNION ALL
-SELECT 'from_name' AS determinant, 'portal_user_id' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(portal_user_id AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(from_name AS VARCHAR))) AS m
-UNION ALL
-SELECT 'from_name' AS determinant, 'api_user_id' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(api_user_id AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(from_name AS VARCHAR))) AS m
-UNION ALL
-SELECT 'from_name' AS determinant, 'api_user_email' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(api_user_email AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(from_name AS VARCHAR))) AS m
-UNION ALL
-SELECT 'from_name' AS determinant, 'api_user_name' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(api_user_name AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(from_name AS VARCHAR))) AS m
-UNION ALL
-SELECT 'from_name' AS determinant, 'department' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(department AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(from_name AS VARCHAR))) AS m
-UNION ALL
-SELECT 'from_name' AS determinant, 'location' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(location AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(from_name AS VARCHAR))) AS m
-UNION ALL
-SELECT 'portal_user_id' AS determinant, 'delivery_id' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(delivery_id AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(portal_user_id AS VARCHAR))) AS m
-UNION ALL
-SELECT 'portal_user_id' AS determinant, 'ticket_id' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(ticket_id AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(portal_user_id AS VARCHAR))) AS m
-UNION ALL
-SELECT 'portal_user_id' AS determinant, 'source' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(source AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(portal_user_id AS VARCHAR))) AS m
-UNION ALL
-SELECT 'portal_user_id' AS determinant, 'received_at' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(strftime(received_at, '%Y-%m-%d %H:%M:%S.%f'), chr(0))) AS n FROM latest GROUP BY CAST(portal_user_id AS VARCHAR))) AS m
-UNION ALL
-SELECT 'portal_user_id' AS determinant, 'created_text' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(created_text AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(portal_user_id AS VARCHAR))) AS m
-UNION ALL
-SELECT 'portal_user_id' AS determinant, 'priority_text' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(priority_text AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(portal_user_id AS VARCHAR))) AS m
-UNION ALL
-SELECT 'portal_user_id' AS determinant, 'category_text' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(category_text AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(portal_user_id AS VARCHAR))) AS m
-UNION ALL
-SELECT 'portal_user_id' AS determinant, 'product_text' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(product_text AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(portal_user_id AS VARCHAR))) AS m
-UNION ALL
-SELECT 'portal_user_id' AS determinant, 'from_email' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(from_email AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(portal_user_id AS VARCHAR))) AS m
-UNION ALL
-SELECT 'portal_user_id' AS determinant, 'from_name' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(from_name AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(portal_user_id AS VARCHAR))) AS m
-UNION ALL
-SELECT 'portal_user_id' AS determinant, 'api_user_id' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(api_user_id AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(portal_user_id AS VARCHAR))) AS m
-UNION ALL
-SELECT 'portal_user_id' AS determinant, 'api_user_email' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(api_user_email AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(portal_user_id AS VARCHAR))) AS m
-UNION ALL
-SELECT 'portal_user_id' AS determinant, 'api_user_name' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(api_user_name AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(portal_user_id AS VARCHAR))) AS m
-UNION ALL
-SELECT 'portal_user_id' AS determinant, 'department' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(department AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(portal_user_id AS VARCHAR))) AS m
-UNION ALL
-SELECT 'portal_user_id' AS determinant, 'location' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(location AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(portal_user_id AS VARCHAR))) AS m
-UNION ALL
-SELECT 'api_user_id' AS determinant, 'delivery_id' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(delivery_id AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(api_user_id AS VARCHAR))) AS m
-UNION ALL
-SELECT 'api_user_id' AS determinant, 'ticket_id' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(ticket_id AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(api_user_id AS VARCHAR))) AS m
-UNION ALL
-SELECT 'api_user_id' AS determinant, 'source' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(source AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(api_user_id AS VARCHAR))) AS m
-UNION ALL
-SELECT 'api_user_id' AS determinant, 'received_at' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(strftime(received_at, '%Y-%m-%d %H:%M:%S.%f'), chr(0))) AS n FROM latest GROUP BY CAST(api_user_id AS VARCHAR))) AS m
-UNION ALL
-SELECT 'api_user_id' AS determinant, 'created_text' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(created_text AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(api_user_id AS VARCHAR))) AS m
-UNION ALL
-SELECT 'api_user_id' AS determinant, 'priority_text' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(priority_text AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(api_user_id AS VARCHAR))) AS m
-UNION ALL
-SELECT 'api_user_id' AS determinant, 'category_text' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(category_text AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(api_user_id AS VARCHAR))) AS m
-UNION ALL
-SELECT 'api_user_id' AS determinant, 'product_text' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(product_text AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(api_user_id AS VARCHAR))) AS m
-UNION ALL
-SELECT 'api_user_id' AS determinant, 'from_email' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(from_email AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(api_user_id AS VARCHAR))) AS m
-UNION ALL
-SELECT 'api_user_id' AS determinant, 'from_name' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(from_name AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(api_user_id AS VARCHAR))) AS m
-UNION ALL
-SELECT 'api_user_id' AS determinant, 'portal_user_id' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(portal_user_id AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(api_user_id AS VARCHAR))) AS m
-UNION ALL
-SELECT 'api_user_id' AS determinant, 'api_user_email' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(api_user_email AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(api_user_id AS VARCHAR))) AS m
-UNION ALL
-SELECT 'api_user_id' AS determinant, 'api_user_name' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(api_user_name AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(api_user_id AS VARCHAR))) AS m
-UNION ALL
-SELECT 'api_user_id' AS determinant, 'department' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(department AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(api_user_id AS VARCHAR))) AS m
-UNION ALL
-SELECT 'api_user_id' AS determinant, 'location' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(location AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(api_user_id AS VARCHAR))) AS m
-UNION ALL
-SELECT 'api_user_email' AS determinant, 'delivery_id' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(delivery_id AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(api_user_email AS VARCHAR))) AS m
-UNION ALL
-SELECT 'api_user_email' AS determinant, 'ticket_id' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(ticket_id AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(api_user_email AS VARCHAR))) AS m
-UNION ALL
-SELECT 'api_user_email' AS determinant, 'source' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(source AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(api_user_email AS VARCHAR))) AS m
-UNION ALL
-SELECT 'api_user_email' AS determinant, 'received_at' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(strftime(received_at, '%Y-%m-%d %H:%M:%S.%f'), chr(0))) AS n FROM latest GROUP BY CAST(api_user_email AS VARCHAR))) AS m
-UNION ALL
-SELECT 'api_user_email' AS determinant, 'created_text' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(created_text AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(api_user_email AS VARCHAR))) AS m
-UNION ALL
-SELECT 'api_user_email' AS determinant, 'priority_text' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(priority_text AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(api_user_email AS VARCHAR))) AS m
-UNION ALL
-SELECT 'api_user_email' AS determinant, 'category_text' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(category_text AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(api_user_email AS VARCHAR))) AS m
-UNION ALL
-SELECT 'api_user_email' AS determinant, 'product_text' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(product_text AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(api_user_email AS VARCHAR))) AS m
-UNION ALL
-SELECT 'api_user_email' AS determinant, 'from_email' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(from_email AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(api_user_email AS VARCHAR))) AS m
-UNION ALL
-SELECT 'api_user_email' AS determinant, 'from_name' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(from_name AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(api_user_email AS VARCHAR))) AS m
-UNION ALL
-SELECT 'api_user_email' AS determinant, 'portal_user_id' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(portal_user_id AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(api_user_email AS VARCHAR))) AS m
-UNION ALL
-SELECT 'api_user_email' AS determinant, 'api_user_id' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(api_user_id AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(api_user_email AS VARCHAR))) AS m
-UNION ALL
-SELECT 'api_user_email' AS determinant, 'api_user_name' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(api_user_name AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(api_user_email AS VARCHAR))) AS m
-UNION ALL
-SELECT 'api_user_email' AS determinant, 'department' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(department AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(api_user_email AS VARCHAR))) AS m
-UNION ALL
-SELECT 'api_user_email' AS determinant, 'location' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(location AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(api_user_email AS VARCHAR))) AS m
-UNION ALL
-SELECT 'api_user_name' AS determinant, 'delivery_id' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(delivery_id AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(api_user_name AS VARCHAR))) AS m
-UNION ALL
-SELECT 'api_user_name' AS determinant, 'ticket_id' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(ticket_id AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(api_user_name AS VARCHAR))) AS m
-UNION ALL
-SELECT 'api_user_name' AS determinant, 'source' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(source AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(api_user_name AS VARCHAR))) AS m
-UNION ALL
-SELECT 'api_user_name' AS determinant, 'received_at' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(strftime(received_at, '%Y-%m-%d %H:%M:%S.%f'), chr(0))) AS n FROM latest GROUP BY CAST(api_user_name AS VARCHAR))) AS m
-UNION ALL
-SELECT 'api_user_name' AS determinant, 'created_text' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(created_text AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(api_user_name AS VARCHAR))) AS m
-UNION ALL
-SELECT 'api_user_name' AS determinant, 'priority_text' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(priority_text AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(api_user_name AS VARCHAR))) AS m
-UNION ALL
-SELECT 'api_user_name' AS determinant, 'category_text' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(category_text AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(api_user_name AS VARCHAR))) AS m
-UNION ALL
-SELECT 'api_user_name' AS determinant, 'product_text' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(product_text AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(api_user_name AS VARCHAR))) AS m
-UNION ALL
-SELECT 'api_user_name' AS determinant, 'from_email' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(from_email AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(api_user_name AS VARCHAR))) AS m
-UNION ALL
-SELECT 'api_user_name' AS determinant, 'from_name' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(from_name AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(api_user_name AS VARCHAR))) AS m
-UNION ALL
-SELECT 'api_user_name' AS determinant, 'portal_user_id' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(portal_user_id AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(api_user_name AS VARCHAR))) AS m
-UNION ALL
-SELECT 'api_user_name' AS determinant, 'api_user_id' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(api_user_id AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(api_user_name AS VARCHAR))) AS m
-UNION ALL
-SELECT 'api_user_name' AS determinant, 'api_user_email' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(api_user_email AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(api_user_name AS VARCHAR))) AS m
-UNION ALL
-SELECT 'api_user_name' AS determinant, 'department' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(department AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(api_user_name AS VARCHAR))) AS m
-UNION ALL
-SELECT 'api_user_name' AS determinant, 'location' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(location AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(api_user_name AS VARCHAR))) AS m
-UNION ALL
-SELECT 'department' AS determinant, 'delivery_id' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(delivery_id AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(department AS VARCHAR))) AS m
-UNION ALL
-SELECT 'department' AS determinant, 'ticket_id' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(ticket_id AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(department AS VARCHAR))) AS m
-UNION ALL
-SELECT 'department' AS determinant, 'source' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(source AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(department AS VARCHAR))) AS m
-UNION ALL
-SELECT 'department' AS determinant, 'received_at' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(strftime(received_at, '%Y-%m-%d %H:%M:%S.%f'), chr(0))) AS n FROM latest GROUP BY CAST(department AS VARCHAR))) AS m
-UNION ALL
-SELECT 'department' AS determinant, 'created_text' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(created_text AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(department AS VARCHAR))) AS m
-UNION ALL
-SELECT 'department' AS determinant, 'priority_text' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(priority_text AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(department AS VARCHAR))) AS m
-UNION ALL
-SELECT 'department' AS determinant, 'category_text' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(category_text AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(department AS VARCHAR))) AS m
-UNION ALL
-SELECT 'department' AS determinant, 'product_text' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(product_text AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(department AS VARCHAR))) AS m
-UNION ALL
-SELECT 'department' AS determinant, 'from_email' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(from_email AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(department AS VARCHAR))) AS m
-UNION ALL
-SELECT 'department' AS determinant, 'from_name' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(from_name AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(department AS VARCHAR))) AS m
-UNION ALL
-SELECT 'department' AS determinant, 'portal_user_id' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(portal_user_id AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(department AS VARCHAR))) AS m
-UNION ALL
-SELECT 'department' AS determinant, 'api_user_id' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(api_user_id AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(department AS VARCHAR))) AS m
-UNION ALL
-SELECT 'department' AS determinant, 'api_user_email' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(api_user_email AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(department AS VARCHAR))) AS m
-UNION ALL
-SELECT 'department' AS determinant, 'api_user_name' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(api_user_name AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(department AS VARCHAR))) AS m
-UNION ALL
-SELECT 'department' AS determinant, 'location' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(location AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(department AS VARCHAR))) AS m
-UNION ALL
-SELECT 'location' AS determinant, 'delivery_id' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(delivery_id AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(location AS VARCHAR))) AS m
-UNION ALL
-SELECT 'location' AS determinant, 'ticket_id' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(ticket_id AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(location AS VARCHAR))) AS m
-UNION ALL
-SELECT 'location' AS determinant, 'source' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(source AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(location AS VARCHAR))) AS m
-UNION ALL
-SELECT 'location' AS determinant, 'received_at' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(strftime(received_at, '%Y-%m-%d %H:%M:%S.%f'), chr(0))) AS n FROM latest GROUP BY CAST(location AS VARCHAR))) AS m
-UNION ALL
-SELECT 'location' AS determinant, 'created_text' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(created_text AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(location AS VARCHAR))) AS m
-UNION ALL
-SELECT 'location' AS determinant, 'priority_text' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(priority_text AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(location AS VARCHAR))) AS m
-UNION ALL
-SELECT 'location' AS determinant, 'category_text' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(category_text AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(location AS VARCHAR))) AS m
-UNION ALL
-SELECT 'location' AS determinant, 'product_text' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(product_text AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(location AS VARCHAR))) AS m
-UNION ALL
-SELECT 'location' AS determinant, 'from_email' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(from_email AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(location AS VARCHAR))) AS m
-UNION ALL
-SELECT 'location' AS determinant, 'from_name' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(from_name AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(location AS VARCHAR))) AS m
-UNION ALL
-SELECT 'location' AS determinant, 'portal_user_id' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(portal_user_id AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(location AS VARCHAR))) AS m
-UNION ALL
-SELECT 'location' AS determinant, 'api_user_id' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(api_user_id AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(location AS VARCHAR))) AS m
-UNION ALL
-SELECT 'location' AS determinant, 'api_user_email' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(api_user_email AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(location AS VARCHAR))) AS m
-UNION ALL
-SELECT 'location' AS determinant, 'api_user_name' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(api_user_name AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(location AS VARCHAR))) AS m
-UNION ALL
-SELECT 'location' AS determinant, 'department' AS dependent, (SELECT max(n) FROM (SELECT count(DISTINCT coalesce(CAST(department AS VARCHAR), chr(0))) AS n FROM latest GROUP BY CAST(location AS VARCHAR))) AS m) p JOIN (SELECT 'delivery_id' AS c, count(*) = count(DISTINCT delivery_id) AND count(delivery_id) = count(*) AS is_key FROM latest UNION ALL SELECT 'ticket_id' AS c, count(*) = count(DISTINCT ticket_id) AND count(ticket_id) = count(*) AS is_key FROM latest UNION ALL SELECT 'source' AS c, count(*) = count(DISTINCT source) AND count(source) = count(*) AS is_key FROM latest UNION ALL SELECT 'received_at' AS c, count(*) = count(DISTINCT received_at) AND count(received_at) = count(*) AS is_key FROM latest UNION ALL SELECT 'created_text' AS c, count(*) = count(DISTINCT created_text) AND count(created_text) = count(*) AS is_key FROM latest UNION ALL SELECT 'priority_text' AS c, count(*) = count(DISTINCT priority_text) AND count(priority_text) = count(*) AS is_key FROM latest UNION ALL SELECT 'category_text' AS c, count(*) = count(DISTINCT category_text) AND count(category_text) = count(*) AS is_key FROM latest UNION ALL SELECT 'product_text' AS c, count(*) = count(DISTINCT product_text) AND count(product_text) = count(*) AS is_key FROM latest UNION ALL SELECT 'from_email' AS c, count(*) = count(DISTINCT from_email) AND count(from_email) = count(*) AS is_key FROM latest UNION ALL SELECT 'from_name' AS c, count(*) = count(DISTINCT from_name) AND count(from_name) = count(*) AS is_key FROM latest UNION ALL SELECT 'portal_user_id' AS c, count(*) = count(DISTINCT portal_user_id) AND count(portal_user_id) = count(*) AS is_key FROM latest UNION ALL SELECT 'api_user_id' AS c, count(*) = count(DISTINCT api_user_id) AND count(api_user_id) = count(*) AS is_key FROM latest UNION ALL SELECT 'api_user_email' AS c, count(*) = count(DISTINCT api_user_email) AND count(api_user_email) = count(*) AS is_key FROM latest UNION ALL SELECT 'api_user_name' AS c, count(*) = count(DISTINCT api_user_name) AND count(api_user_name) = count(*) AS is_key FROM latest UNION ALL SELECT 'department' AS c, count(*) = count(DISTINCT department) AND count(department) = count(*) AS is_key FROM latest UNION ALL SELECT 'location' AS c, count(*) = count(DISTINCT location) AND count(location) = count(*) AS is_key FROM latest) k ON k.c = p.determinant WHERE p.m <= 1 AND NOT k.is_key
+, cells AS (
+  SELECT row_id, col, val
+  FROM (SELECT ticket_id AS row_id, CAST(COLUMNS(* EXCLUDE (subject, body, payload, tags)) AS VARCHAR) FROM latest)
+  UNPIVOT INCLUDE NULLS (val FOR col IN (COLUMNS(* EXCLUDE (row_id))))
+),
+candidate_keys AS (
+  SELECT col FROM cells GROUP BY col HAVING count(val) = count(*) AND count(DISTINCT val) = count(*)
+)
+SELECT determinant, dependent
+FROM (
+  SELECT a.col AS determinant, b.col AS dependent, count(DISTINCT coalesce(b.val, chr(0))) AS n
+  FROM cells a JOIN cells b USING (row_id)
+  WHERE a.col <> b.col AND a.col NOT IN (SELECT col FROM candidate_keys)
+  GROUP BY a.col, b.col, a.val
+)
+GROUP BY determinant, dependent HAVING max(n) = 1
