@@ -29,11 +29,12 @@ def column_roles(upload: DataFrame) -> dict[str, str]:
     fields = {f.name: f.dataType for f in upload.schema.fields}
     texts = {c for c, kind in fields.items() if isinstance(kind, StringType)}
     simple = [c for c, kind in fields.items() if isinstance(kind, (StringType, NumericType, BooleanType, DateType, TimestampType))]
+    short = lambda c: F.when(F.char_length(c) <= PROSE, F.col(c))  # no time or number is longer
     figures = [F.struct(
         F.count(c).alias("filled"), F.approx_count_distinct(c, SLACK / 3).alias("distinct"),
         (F.avg(F.char_length(c)) if c in texts else F.lit(0.0)).alias("length"),
-        (F.count(parse_created_text(F.col(c))) if c in texts else F.lit(0)).alias("times"),
-        (F.count(F.col(c).try_cast("double")) if c in texts else F.lit(0)).alias("numbers"),
+        (F.count(parse_created_text(short(c))) if c in texts else F.lit(0)).alias("times"),
+        (F.count(short(c).try_cast("double")) if c in texts else F.lit(0)).alias("numbers"),
     ).alias(f"c{n}") for n, c in enumerate(simple)]
     row = upload.agg(F.count("*").alias("rows"), *figures).collect()[0]
 
