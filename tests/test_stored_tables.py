@@ -10,15 +10,15 @@ from ticketlake.functions.timefmt import parse_created_text
 from ticketlake.operators.intake import valid_json_object
 from ticketlake.operators.loading import Warehouse
 from ticketlake.sources.files import file_hashes, read_csv_export, read_json_export, write_csv_export, write_json_export
-from ticketlake.streaming.sinks import BucketedTable
+from ticketlake.streaming.sinks import BucketedTable, LatestTable
 
 
 def test_tables_under_a_uri_are_found_again(spark, tmp_path):
     rows = lambda ids: spark.createDataFrame([(n, n) for n in ids], "ticket_id long, version long")
     table = BucketedTable(spark, f"file:{tmp_path}/tickets", "ticket_id")
     assert not table.exists()
-    table.upsert_latest(rows(range(50)), ["version"])
-    table.upsert_latest(rows(range(40, 90)), ["version"])
+    table.replace(rows(range(50)))
+    table.replace(rows(range(40, 90)))
     assert table.read().count() == 90
     warehouse = Warehouse(spark, f"file:{tmp_path}/warehouse")
     run = warehouse.new_run_id()
@@ -65,3 +65,27 @@ def test_landing_audits_work_with_addresses(spark, tmp_path):
     (tmp_path / "in" / "a b" / "one.txt").write_bytes(b"1")
     for root in (str(tmp_path / "in"), f"file:{tmp_path}/in/", f"file://{tmp_path}/in"):
         assert [row.path for row in file_hashes(spark, root).collect()] == ["a b/one.txt"]
+
+
+def test_latest_rows_stay_whatever_the_order_of_batches(spark, tmp_path):
+    table = LatestTable(spark, f"file:{tmp_path}/latest", "ticket_id", ["version", "tie"])
+    batches = [[(n % 7 + 3 * b, (b * 5 + n) % 11, n, f"{b} {n}") for n in range(20)] for b in (3, 0, 4, 1, 2, 2)]
+    best: dict[int, tuple] = {}
+    for n, batch in enumerate(batches):
+        table.upsert(spark.createDataFrame([*batch, (None, 99, 0, "no key")], "ticket_id long, version long, tie long, note string"))
+        for row in batch:
+            best[row[0]] = max(best.get(row[0], row), row, key=lambda r: r[1:3])
+        assert sorted(map(tuple, table.read().collect())) == sorted(best.values())
+        assert len(table.segments()) <= n.bit_length() + 1
+
+
+def test_unfinished_segments_do_not_count(spark, tmp_path):
+    table = LatestTable(spark, str(tmp_path / "latest"), "ticket_id", ["version"])
+    rows = lambda version: spark.createDataFrame([(n, version) for n in range(1000)], "ticket_id long, version long")
+    table.upsert(rows(1))
+    lost = tmp_path / "latest" / "1-1"
+    rows(7).write.parquet(str(lost))
+    (lost / "_SUCCESS").unlink()
+    assert {row.version for row in table.read().collect()} == {1}
+    table.upsert(rows(2))
+    assert {row.version for row in table.read().collect()} == {2} and table.read().count() == 1000
