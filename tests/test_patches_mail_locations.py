@@ -36,6 +36,20 @@ def test_patches_in_any_order_and_batching(spark):
     assert values(patches.apply_patches(patches.apply_patches(tickets, batch(2, 4, 7)), batch(1, 3, 5, 6))) == expected
 
 
+def test_patches_change_the_stored_table(spark, tmp_path):
+    table = patches.ticket_table(spark, str(tmp_path / "tickets"))
+    ticket = "ticket_id long, title string, description string, priority string, status string"
+    patches.add_tickets(table, spark.createDataFrame([(n, f"t{n}", None, "P1", "New") for n in range(5)], ticket))
+    first = spark.createDataFrame([(1, 3, T(2025, 1, 2), ["title"], "new", None, None, None), (2, 9, T(2025, 1, 2), ["title"], "lost", None, None, None)], RAW_SCHEMAS["ticket_patches"])
+    late = spark.createDataFrame([(3, 3, T(2025, 1, 1), ["title", "priority"], "old", None, None, None)], RAW_SCHEMAS["ticket_patches"])
+    for batch in (first, late, first):
+        patches.patch_table(table, batch)
+    patches.add_tickets(table, spark.createDataFrame([(n, "again", None, None, "New") for n in (3, 4, 5)], ticket))
+    stored = values(patches.ticket_table(spark, table.path).read())
+    assert {n: stored[n] for n in (3, 4, 5)} == {3: ("new", None, None, "New"), 4: ("t4", None, "P1", "New"), 5: ("again", None, None, "New")}
+    assert sorted(stored) == list(range(6))
+
+
 def test_mail_parts_and_tickets(spark):
     """The messages are made up for this test."""
     nested = (

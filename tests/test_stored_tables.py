@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ticketlake.functions.timefmt import parse_created_text
 from ticketlake.operators.intake import valid_json_object
 from ticketlake.operators.loading import Warehouse
+from ticketlake.plans import warehouse_jobs
 from ticketlake.sources.files import file_hashes, read_csv_export, read_json_export, write_csv_export, write_json_export
 from ticketlake.streaming.sinks import BucketedTable, LatestTable
 
@@ -89,3 +90,15 @@ def test_unfinished_segments_do_not_count(spark, tmp_path):
     assert {row.version for row in table.read().collect()} == {1}
     table.upsert(rows(2))
     assert {row.version for row in table.read().collect()} == {2} and table.read().count() == 1000
+
+
+def test_higher_tiers_come_from_the_stored_lower_ones(spark, small_dir, tmp_path):
+    root = str(tmp_path / "tiers")
+    first = warehouse_jobs.migrate_tier(spark, small_dir, root)
+    warehouse = Warehouse(spark, root)
+    assert {"basic_tickets", "medium_tickets", "pro_tickets"} <= set(warehouse.current())
+    run = warehouse.new_run_id()
+    kept = warehouse.read("basic_tickets").where("ticket_id % 2 = 0")
+    warehouse.publish(run, {"basic_tickets": warehouse.write("basic_tickets", kept, run)})
+    again = warehouse_jobs.migrate_tier(spark, small_dir, root)
+    assert sorted(map(str, again.collect())) == sorted(map(str, first.where("ticket_id % 2 = 0").collect()))

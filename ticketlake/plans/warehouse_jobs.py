@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlake.operators import dimensions as dims
-from ticketlake.operators import intake, lifecycle
+from ticketlake.operators import intake, lifecycle, loading
 from ticketlake.operators.fact import DEFAULT_AS_OF, TicketModel
 from ticketlake.operators.submitters import current_users
 from ticketlake.plans.common import model
@@ -16,6 +16,7 @@ from ticketlake.plans.dimension_jobs import SCD_TRACKED, submitter_rows
 from ticketlake.plans.inference_jobs import table_inventory
 from ticketlake.plans.published import published
 from ticketlake.schemas import PRIORITY_LEVELS, STATUSES
+from ticketlake.session import new_run_dir
 
 SAVED_QUERIES = os.path.join(os.path.dirname(__file__), "saved_queries")
 
@@ -127,10 +128,36 @@ def migrate_medium_to_pro(medium: DataFrame) -> DataFrame:
     )
 
 
-def migrate_tier(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """A basic-tier fact migrated through the medium tier to the pro tier."""
-    m = model(spark, raw_dir)
-    return migrate_medium_to_pro(migrate_basic_to_medium(basic_fact(m)))
+#: Ticket tables of the tiers, each with the step that makes it from the one before.
+TIERS = {"medium_tickets": migrate_basic_to_medium, "pro_tickets": migrate_medium_to_pro}
+
+
+def migrate_warehouse(wh: loading.Warehouse, source: str = "basic_tickets") -> None:
+    """Publish the ticket tables of all higher tiers from a warehouse's own table of a lower tier.
+
+    Each step starts from the stored table of the tier before. A step that loses or repeats a ticket is not published.
+    """
+    for target in list(TIERS)[list(TIERS).index(source) + 1 if source in TIERS else 0:]:
+        before = wh.read(source)
+
+        def changed_tickets(written: dict[str, DataFrame]) -> dict[str, DataFrame]:
+            counted = before.select("ticket_id", F.lit(1).alias("n")).unionAll(written[target].select("ticket_id", F.lit(-1)))
+            return {"changed_tickets": counted.groupBy("ticket_id").agg(F.sum("n").alias("n")).where("n != 0")}
+
+        ok, violations, run_id = loading.publish_if_valid(wh, f"migrate_to_{target}", {target: (TIERS[target](before), None)}, changed_tickets)
+        if not ok:
+            raise RuntimeError(f"migration {run_id} failed its checks: {violations}")
+        source = target
+
+
+def migrate_tier(spark: SparkSession, raw_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """Migrate a stored basic-tier warehouse to the medium and pro tiers; without a stored one, the raw tables are loaded first."""
+    wh = loading.Warehouse(spark, warehouse_root or new_run_dir(spark, "tiers"))
+    if "basic_tickets" not in wh.current():
+        run_id = wh.new_run_id()
+        wh.publish(run_id, {"basic_tickets": wh.write("basic_tickets", basic_fact(model(spark, raw_dir)), run_id)})
+    migrate_warehouse(wh)
+    return wh.read("pro_tickets")
 
 
 def register_views(m: TicketModel) -> list[str]:
