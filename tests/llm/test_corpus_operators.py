@@ -207,11 +207,23 @@ def test_archived_pages_come_back(spark, monkeypatch):
     assert warc.read_records(index.where("page_id = 4")).count() == 1
 
 
-def test_shards_fit_and_split_only_when_needed(spark):
-    rows = spark.createDataFrame([(n % 40 if n < 200 else 7, "x" * (n % 30)) for n in range(400)] + [(1000, "y" * 900), (None, None)], "doc_id long, text string")
-    shards = sharding.assign_shards(rows, limit=500)
-    sizes = shards.groupBy("shard").agg(F.sum("n_bytes").alias("real"), F.count("*").alias("n"), F.first("shard_bytes").alias("told")).collect()
-    assert shards.count() == 402 and all(row.real == row.told and (row.real <= 500 or row.n == 1) for row in sizes)
+def test_shards_fit_and_split_only_when_needed(spark, tmp_path):
+    values = [(n % 40 if n < 200 else 7, "x" * (n % 30), "a") for n in range(400)] + [(1000, "y" * 900, "b"), (None, None, None)] + [(5, "z" * 90, "same")] * 50
+    rows = spark.createDataFrame(values, "doc_id long, text string, bits string").withColumn("shard", F.lit("old"))
+    written = sharding.write_shards(rows, str(tmp_path / "small"), limit=500)
+    assert sorted(map(str, written.drop("shard").collect())) == sorted(map(str, rows.drop("shard").collect()))
+    sizes = written.groupBy("shard").agg(F.sum(F.coalesce(F.length("text"), F.lit(0))).alias("bytes"), F.count("*").alias("n")).collect()
+    assert all(row.bytes <= 500 or row.n == 1 for row in sizes)
+    assert len(list((tmp_path / "small").glob("shard=*/*.parquet"))) == len(sizes)
     names = {row.shard for row in sizes}
     assert not any(a != b and b.startswith(a) for a in names for b in names)
-    assert sharding.assign_shards(rows, limit=10**6).select("shard").distinct().count() == 1
+    assert sharding.write_shards(rows, limit=10**6).select("shard").distinct().count() == 1
+    assert sharding.write_shards(rows.limit(0)).count() == 0
+
+
+def test_archives_are_read_back_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(warc, "FRAME_BYTES", 2000)
+    monkeypatch.setattr(warc, "READ_BYTES", 4000)
+    rows = spark.range(300).select(F.col("id").alias("page_id"), F.lit("u").alias("url"), F.sha2(F.col("id").cast("string"), 512).alias("html"))
+    read = warc.read_records(warc.write_bundles(rows, warc.archive_folder(rows)))
+    assert read.count() == 300 and read.rdd.getNumPartitions() > 4

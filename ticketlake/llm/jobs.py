@@ -144,5 +144,8 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Shard of every document, with the size of the shard; none holds more than 64 MiB of text."""
-    return sharding.assign_shards(read(spark, folder, "documents"))
+    """Write every document to a shard of at most 64 MiB of text; what the files hold, with the size of each shard."""
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    written = sharding.write_shards(read(spark, folder, "documents")).select("doc_id", size.alias("n_bytes"), "shard")
+    sizes = written.groupBy("shard").agg(F.sum("n_bytes").alias("shard_bytes"), F.count("*").alias("shard_rows"))
+    return written.join(sizes, "shard").select("doc_id", "n_bytes", "shard", "shard_bytes", "shard_rows")

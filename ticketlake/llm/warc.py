@@ -31,6 +31,8 @@ from ticketlake.session import new_run_dir
 
 FRAME_BYTES = 1 << 20
 BUNDLE_BYTES = 256 << 20
+#: Compressed bytes that a task reads back.
+READ_BYTES = 16 << 20
 LEVEL = 3
 #: Time of capture for pages that come without one.
 DATE = "1970-01-01T00:00:00Z"
@@ -138,8 +140,13 @@ def write_bundles(pages: DataFrame, folder: str, least: int = 0) -> DataFrame:
 
 
 def read_records(index: DataFrame) -> DataFrame:
-    """Read the records that the rows of an index point to; each of their frames is read and decompressed once."""
-    frames = index.groupBy("bundle", "frame_start", "frame_bytes").agg(F.collect_list(F.struct("record_start", "record_bytes")).alias("records"))
+    """Read the records that the rows of an index point to; each of their frames is read and decompressed once.
+
+    The number of tasks follows the bytes of the frames, as the index itself is small.
+    """
+    place = ["bundle", "frame_start", "frame_bytes"]
+    total = index.select(place).distinct().agg(F.sum("frame_bytes")).first()[0] or 0
+    frames = index.repartition(total // READ_BYTES + 1, *place).groupBy(place).agg(F.collect_list(F.struct("record_start", "record_bytes")).alias("records"))
     kinds = {"page_id": pa.int64(), "payload_bytes": pa.int64(), "payload_digest": pa.string(), "record_type": pa.string(), "refers_to": pa.int64(), "payload": pa.binary()}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
