@@ -23,6 +23,8 @@ from ticketlake.session import new_run_dir
 LIMIT_BYTES = 64 << 20
 #: Bits looked at in one pass, and bits of the hash.
 STEP, BITS = 8, 128
+#: Prefixes that are sent to all tasks, at under 200 bytes each; documents meet longer directories in a shuffle.
+SENT = 100_000
 
 
 def split_prefixes(left: DataFrame, begin: int, limit: int) -> DataFrame:
@@ -50,7 +52,9 @@ def assign_shards(docs: DataFrame, key: str = "doc_id", limit: int = LIMIT_BYTES
     left, shards = settle(rows.select("bits", "n_bytes")), 0
     for begin in range(0, BITS, STEP):
         found = split_prefixes(left, begin, limit)
-        shards += found.select("found").distinct().count()
+        n_cells, n_shards = found.agg(F.count("*"), F.count_distinct("found")).first()
+        shards += n_shards
+        found = F.broadcast(found) if n_cells <= SENT else found
         here = lambda side: F.substring(side["bits"], 1, begin + STEP) == found["cell"]
         rows = rows.join(found, here(rows), "left").select("doc", "n_bytes", "bits", F.coalesce("shard", "found").alias("shard"))
         left = settle(left.join(found, here(left), "left_anti"))
