@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import random
+from collections import defaultdict
+from functools import reduce
+from operator import add
 
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
@@ -37,6 +41,24 @@ def test_a_fit_out_of_steps_is_reported(spark, monkeypatch, caplog):
     assert "did not converge" in caplog.text
 
 
+def test_clusters_settle_whatever_the_order_of_sums(spark):
+    rng = random.Random(2)
+    points = [[rng.gauss(5 * (n % 3), 1) / 7 for _ in range(20)] for n in range(600)]
+    rows = spark.createDataFrame([(n, Vectors.dense(point)) for n, point in enumerate(points)], ["n", "features"])
+    estimator = models.clusterer(3, seed=7)
+    # Sums in another order differ by about 1e-16 in each place; one of 600 points moves a centre by far more.
+    shuffled = [[reduce(add, (p[i] for p in order)) / len(order) for i in range(20)] for order in (points, points[::-1])]
+    assert 0 < math.dist(*shuffled) < estimator.getTol() < 1e-6
+    fitted = estimator.fit(rows)
+    assert fitted.summary.numIter < models.MAX_STEPS
+    groups = defaultdict(list)
+    for row in fitted.transform(rows).collect():
+        groups[row.cluster].append(points[row.n])
+    means = {c: [sum(column) / len(members) for column in zip(*members, strict=True)] for c, members in groups.items()}
+    for c, members in groups.items():
+        assert all(math.dist(p, means[c]) <= min(math.dist(p, mean) for mean in means.values()) + 1e-6 for p in members)
+
+
 def test_the_best_classifier_beats_guessing(spark, mid_dir):
     m = model(spark, mid_dir)
     labelled = model_jobs.labelled_tickets(m)

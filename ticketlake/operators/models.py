@@ -51,6 +51,9 @@ FEATURES = 1 << 18
 #: The hinge loss of vector machines has kinks, near which steps get ever smaller, so it stops earlier.
 TOLERANCE, HINGE_TOLERANCE = 1e-3, 1e-2
 MAX_STEPS = 500
+#: Cluster centres that move less than this stand still. Executors add up a centre's tickets in changing order, so its
+#: last digits never settle; one ticket that changes sides moves the centre of a billion others further than this.
+STILL = 1e-9
 #: Training rows per task: each step of a solver is a job, so small data should not be spread thin.
 ROWS_PER_TASK = 20_000
 
@@ -207,10 +210,15 @@ def roc_auc(scored: DataFrame) -> float:
     return float(ev.evaluate(scored))
 
 
+def clusterer(k: int, seed: int) -> KMeans:
+    """Untrained k-means that runs until no ticket changes sides."""
+    return KMeans(k=k, seed=seed, maxIter=MAX_STEPS, tol=STILL, featuresCol="features", predictionCol="cluster")
+
+
 def cluster_texts(docs: DataFrame, k: int = 8, seed: int = 7) -> DataFrame:
     """(ticket_id, cluster) by k-means on L2-normalised TF-IDF, run to a fixed point.
 
-    With tolerance 0 the iterations stop only when centres no longer move,
+    The iterations stop only when centres no longer move,
     so every ticket sits with its nearest cluster mean. Distances are exact:
     every term has a feature of its own, and a centre holds all of them.
     """
@@ -220,7 +228,7 @@ def cluster_texts(docs: DataFrame, k: int = 8, seed: int = 7) -> DataFrame:
         *feature_pipeline().getStages()[2:],
     ]).fit(tokens)
     data = feats.transform(tokens).select("ticket_id", "features").cache()
-    fitted = KMeans(k=k, seed=seed, maxIter=MAX_STEPS, tol=0.0, featuresCol="features", predictionCol="cluster").fit(data)
+    fitted = clusterer(k, seed).fit(data)
     if fitted.summary.numIter >= MAX_STEPS:
         log.warning("clusters still changed after %d steps", MAX_STEPS)
     return fitted.transform(data).select("ticket_id", F.col("cluster").cast("int"))
