@@ -91,6 +91,14 @@ def test_extract_keywords_matches_brute_force(spark):
     assert got == expected
 
 
+def test_keywords_of_many_tickets_are_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(text, "TICKETS_PER_TASK", 10)
+    df = spark.range(300).select(F.col("id").alias("ticket_id"), F.concat(F.lit("vpn "), F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")).alias("body"))
+    found = text.extract_keywords(df, lex(spark, [("the", "stopword", "en", "en", 1.0)]))
+    assert text.dealt(df, 300).rdd.getNumPartitions() == 30
+    assert "hashpartitioning(ticket_id#" in (plan := found._jdf.queryExecution().executedPlan().toString()) and ", 30)" in plan
+
+
 def test_search_text_matches_brute_force(spark):
     docs = {1: ("VPN down", "vpn again"), 2: ("outage", None), 3: (None, "nothing"), 4: ("vpn", "outage outage")}
     df = spark.createDataFrame([(k, s, b) for k, (s, b) in docs.items()], "ticket_id long, subject string, body string")
