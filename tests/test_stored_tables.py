@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ticketlake.functions.timefmt import parse_created_text
 from ticketlake.operators.intake import valid_json_object
-from ticketlake.operators.loading import Warehouse
+from ticketlake.operators.loading import Warehouse, live_rows, rewrite_partitions
 from ticketlake.plans import warehouse_jobs
 from ticketlake.sources.files import file_hashes, read_csv_export, read_json_export, write_csv_export, write_json_export
 from ticketlake.streaming.sinks import BucketedTable, LatestTable
@@ -27,6 +27,20 @@ def test_tables_under_a_uri_are_found_again(spark, tmp_path):
     assert warehouse.read("tickets").count() == 5
 
 
+def test_rewritten_rows_are_computed_once(spark, tmp_path):
+    computed = spark.sparkContext.accumulator(0)
+
+    def seen(n: int) -> int:
+        computed.add(1)
+        return n % 4
+
+    rows = spark.range(40).select("id", F.udf(seen, "int")("id").alias("part"))
+    rewrite_partitions(str(tmp_path / "table"), rows, "part", touched=[0, 1, 2, 3, 4], marker_col="id")
+    assert computed.value == 40
+    stored = spark.read.parquet(str(tmp_path / "table"))
+    assert (stored.count(), live_rows(stored, "id").count()) == (41, 40)
+
+
 def test_csv_keeps_padding_and_empty_strings(spark, tmp_path):
     values = [(1, " padded\t"), (2, ""), (3, None), (4, 'quote " and, comma\nline')]
     rows = spark.createDataFrame(values, "id long, note string")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ticketlake.functions.text import letter_tokens
 from ticketlake.operators.intake import latest_delivery
+from ticketlake.operators.text import dealt
 from ticketlake.streaming.sinks import BucketedTable
 
 FIELDS = ("subject", "body")
@@ -41,7 +42,7 @@ class TextIndex:
             known = self.tickets.read().select("ticket_id", F.struct(*ORDER).alias("known"))
             newest = newest.join(known, "ticket_id", "left").filter(F.col("known").isNull() | (F.struct(*ORDER) > F.col("known")))
         newest = newest.select("ticket_id", *ORDER, *FIELDS).checkpoint(eager=True)
-        self.terms.replace(term_positions(newest), newest)
+        self.terms.replace(term_positions(dealt(newest, newest.count())), newest)
         # Written last: after a failure in between, the batch is simply indexed again.
         size = sum((F.size(letter_tokens(F.col(name))) for name in FIELDS), F.lit(0))
         self.tickets.replace(newest.select("ticket_id", *ORDER, size.alias("tokens")))
