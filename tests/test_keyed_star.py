@@ -9,7 +9,7 @@ import shutil
 from pyspark.sql import functions as F
 
 from ticketlake.operators import dimensions, loading, worktime
-from ticketlake.operators.fact import TicketModel
+from ticketlake.operators.fact import PART_OF_COLUMN, TicketModel
 from ticketlake.plans import reports, star_jobs
 from ticketlake.plans.published import created_in, published
 from ticketlake.session import new_run_dir
@@ -49,7 +49,7 @@ def test_fact_members_equal_the_derived_ones(spark, small_dir):
 
 def test_answers_wait_for_the_next_publication(spark, small_dir):
     raw = os.path.join(new_run_dir(spark, "raw").removeprefix("file:"), "tables")
-    shutil.copytree(small_dir, raw)
+    shutil.copytree(small_dir, raw, copy_function=shutil.copyfile)  # the copies can be changed even if the originals cannot
     root = new_run_dir(spark, "star")
     wh = star_jobs.publish_star(spark, raw, warehouse_root=root)
     first = rows_of(star_jobs.answer_star_queries(wh))
@@ -83,3 +83,16 @@ def test_working_deadlines_walk_the_calendar(spark):
     free = spark.createDataFrame([(dt.date(2026, 1, 6), "XA"), (dt.date(2026, 1, 7), "XB")], "holiday_date date, calendar_code string")
     got = worktime.working_deadlines(starts, free, {"due": "hours"}).orderBy("n").collect()
     assert [row.due for row in got] == [due for _, _, due in cases]
+
+
+def test_tickets_are_joined_from_parts_that_were_computed_before(spark, small_dir):
+    m, columns, kept = TicketModel(RawTables(spark, small_dir)), list(PART_OF_COLUMN), []
+    plain = m.fact(columns)
+    expected = {row.ticket_id: row for row in plain.collect()}
+    kept.append(m.latest.persist())
+    tickets = m.fact(columns, kept)
+    # Only small reference tables are read while the parts are joined, so a task holds few sorts and aggregates at once.
+    assert {path.rsplit("/", 1)[1] for path in tickets.inputFiles()} == {"category_tree.parquet", "lexicon.parquet", "sla_policies.parquet"}
+    assert {row.ticket_id: row for row in tickets.collect()} == expected
+    for part in reversed(kept):
+        part.unpersist()

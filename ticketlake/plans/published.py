@@ -69,10 +69,10 @@ def published(spark: SparkSession, raw_dir: str, as_of: str = DEFAULT_AS_OF, roo
 
 def publish_tickets(m: TicketModel, warehouse: loading.Warehouse, run_id: str) -> str:
     """Load the tickets with all report columns, check them and publish them; returns the table's path."""
-    tickets = m.fact(list(PART_OF_COLUMN)).withColumn(MONTH, F.date_format("created_at", "yyyy-MM"))
-    kept = [m.latest.persist(), m.state.persist()]
+    kept = [m.latest.persist()]
+    tickets = m.fact(list(PART_OF_COLUMN), kept).withColumn(MONTH, F.date_format("created_at", "yyyy-MM"))
     ok, violations, _ = loading.publish_if_valid(warehouse, "publish_tickets", {TABLE: (tickets, [MONTH])}, _checks, run_id)
-    for df in kept:
+    for df in reversed(kept):
         df.unpersist()
     if not ok:
         raise RuntimeError(f"tickets failed their checks: {violations}")
