@@ -34,6 +34,24 @@ def test_solvers_stop_by_convergence(spark):
         assert all(0 < n < models.MAX_STEPS for n in steps)
 
 
+def test_training_reads_each_text_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def text(number):
+        read.add(1)
+        return ("printer jams", "login fails", "invoice wrong")[number % 3] + " today" * (number % 2)
+
+    rows = spark.range(60).select(
+        F.lit("Ticket").alias("subject"), F.udf(text, "string").asNondeterministic()("id").alias("body"), (F.col("id") % 3).cast("string").alias("label")
+    )
+    models.fit_text_classifier(rows)
+    assert read.value == 60
+
+
+def test_large_training_data_keep_few_copies(spark):
+    assert [models.candidate("linear_svc", number).getParallelism() for number in (0, 1000, 10**8)] == [8, 8, 1]
+
+
 def test_a_fit_out_of_steps_is_reported(spark, monkeypatch, caplog):
     monkeypatch.setattr(models, "MAX_STEPS", 2)
     rows = [(float(n % 2), Vectors.dense([n % 2 + n % 7 / 5, n % 5])) for n in range(60)]

@@ -39,7 +39,7 @@ def model_root(spark: SparkSession) -> str:
 def train_category_classifiers(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Compare three category classifiers on validation tickets; save the best."""
     m = model(spark, raw_dir)
-    labelled = labelled_tickets(m).cache()
+    labelled = models.term_counts(labelled_tickets(m)).cache()
     train = labelled.filter(~is_validation(F.col("ticket_id")))
     valid = labelled.filter(is_validation(F.col("ticket_id")))
     scores, fitted = models.compare_candidates(train, valid)
