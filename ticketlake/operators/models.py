@@ -194,12 +194,13 @@ def save_versioned(model: PipelineModel, root: str, name: str) -> str:
     return path
 
 
-def classify_with_review(model: PipelineModel, tickets: DataFrame, threshold: float = 0.6) -> DataFrame:
-    """Predicted class, its probability, and the review fallback below threshold."""
+def classify_with_review(model: PipelineModel, tickets: DataFrame, threshold: float = 0.6, kept: tuple[str, ...] = ()) -> DataFrame:
+    """Predicted class, its probability, and the review fallback below threshold, with the `kept` columns of the tickets."""
     scored = model.transform(with_tokens(tickets))
     confidence = F.array_max(vector_to_array(F.col("probability")))
     return scored.select(
         "ticket_id",
+        *kept,
         F.col("predicted_label").alias("predicted_category"),
         confidence.alias("confidence"),
     ).withColumn(

@@ -162,8 +162,8 @@ def start_classify(feed: DataFrame, model_path: str, path: str, checkpoint: str,
     model, table = PipelineModel.load(model_path), ingest_table(feed.sparkSession, path)
 
     def process(batch: DataFrame, epoch_id: int) -> None:
-        latest = latest_delivery(batch.dropDuplicates(["delivery_id"]))
-        scored = classify_with_review(model, latest.select("ticket_id", "subject", "body"), threshold)
-        table.upsert(scored.join(latest.select("ticket_id", "received_at", "delivery_id"), "ticket_id"))
+        # Replays are copies, of which the latest delivery is one row.
+        latest = latest_delivery(batch.select("ticket_id", "received_at", "delivery_id", "subject", "body"))
+        table.upsert(classify_with_review(model, latest, threshold, kept=("received_at", "delivery_id")))
 
     return run_stream(feed, process, checkpoint)
